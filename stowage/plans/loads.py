@@ -299,3 +299,73 @@ def retail_history_orc_export(spark: SparkSession, source_dir: str, path: str |
     target = path or new_run_dir(spark, "retail_history_orc_export") + "/retail_transaction_history"
     orc_export(retail_item_join_job(spark, source_dir), target, ("accountType", "shipToState"))
     return spark.read.schema(RETAIL_HISTORY_TARGET.schema).orc(target)
+
+
+# DuckDB statements stating what the load jobs return, over tables named as the sources.
+_DEVICE_NULLS = "NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR"
+DEVICE_MANAGER_LOAD_SQL = f"""
+SELECT 'telecom_device_status_log_c1' AS target, serialNumber, status, state, internalTemp, signalStrength,
+       timeStamp AS eventTimeStamp, {_DEVICE_NULLS}
+FROM device_status_log
+UNION ALL
+SELECT 'telecom_device_details_c1', serialNumber, NULL::VARCHAR, NULL::VARCHAR, NULL::INTEGER, NULL::INTEGER,
+       NULL::BIGINT, deviceModel, latitude, longitude, ipAddress, port
+FROM device_details
+"""
+
+CREDIT_FRAUD_LOAD_SQL = """
+SELECT accountnumber, frauduent, merchantid, merchanttype, amount, currency, iscardpresent, latitude, longitude,
+       transactionid, transactiontimestamp, distancefromhome, distancefromprev, nullif(accounttype, '') AS accounttype
+FROM card_transaction_history
+"""
+
+RETAIL_ITEM_JOIN_SQL = """
+SELECT h.transactionId, h.locationId, i.productId AS item, h.accountNumber, h.amount, h.currency, h.isCardPresent,
+       h.transactionTimeStamp, h.accountType, h.shipToState
+FROM retail_transaction_history h JOIN retail_transaction_items i ON h.transactionId = i.transactionId
+"""
+
+RETAIL_HISTORY_ORC_EXPORT_SQL = f"""
+SELECT transactionId, locationId, item, accountNumber, amount, currency, isCardPresent, transactionTimeStamp,
+       nullif(accountType, '') AS accountType, nullif(shipToState, '') AS shipToState
+FROM ({RETAIL_ITEM_JOIN_SQL})
+"""
+
+RETAIL_LOAD_SQL = f"""
+SELECT 'retail_transaction_history_c1' AS target, *, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR,
+       NULL::DOUBLE, NULL::VARCHAR
+FROM ({RETAIL_HISTORY_ORC_EXPORT_SQL})
+UNION ALL
+SELECT 'retail_products_c1', NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, NULL::DOUBLE, NULL::VARCHAR,
+       NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, productId, productCategory, manufacturer,
+       productName, price, nullif(productSubCategory, '')
+FROM retail_product
+"""
+
+CUSTOMER_ACCOUNT_COPY_SQL = """
+SELECT accountnumber, accounttype, holdername, homestate, homelatitude, homelongitude, creditlimit, opendate
+FROM customer_account
+"""
+
+LOAD_BY_APPLICATION_SQL = f"""
+SELECT 'DeviceManager' AS application, 'telecom_device_status_log_c1' AS target, count(*) AS rows_written FROM device_status_log
+UNION ALL SELECT 'DeviceManager', 'telecom_device_details_c1', count(*) FROM device_details
+UNION ALL SELECT 'CreditFraud', 'transaction_history_c1', count(*) FROM card_transaction_history
+UNION ALL SELECT 'Retail', 'retail_transaction_history_c1', count(*) FROM ({RETAIL_ITEM_JOIN_SQL})
+UNION ALL SELECT 'Retail', 'retail_products_c1', count(*) FROM retail_product
+"""
+
+BUCKETED_WAREHOUSE_TABLES_SQL = f"""
+SELECT 'telecom_device_status_log_c1' AS table_name, '' AS partition_columns, 'serialNumber' AS bucket_column,
+       30 AS num_buckets, count(*) AS row_count FROM device_status_log
+UNION ALL SELECT 'telecom_device_details_c1', '', 'serialNumber', 30, count(*) FROM device_details
+UNION ALL SELECT 'retail_transaction_history_c1', 'accountType,shipToState', 'accountNumber', 30, count(*)
+          FROM ({RETAIL_ITEM_JOIN_SQL})
+UNION ALL SELECT 'retail_products_c1', 'productSubCategory', 'manufacturer', 30, count(*) FROM retail_product
+"""
+
+SOURCE_SCAN_SQL = """
+SELECT accountnumber, frauduent, merchantid, merchanttype, amount, currency, iscardpresent, latitude, longitude,
+       transactionid, transactiontimestamp, distancefromhome, distancefromprev, accounttype
+FROM card_transaction_history
+"""
