@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stowage import schemas
 from stowage.functions.columns import norm_label, parse_decimal, utc_day_of_millis, valid_latitude, valid_longitude
 from stowage.operators.sequence import HOUR_MS, carry_forward, with_previous
+from stowage.sinks.merge import keyed_dimension, merge_into
+from stowage.sinks.warehouse import Warehouse
 from stowage.sources.scan import SourceTables
 
 LOG_COLUMNS = ("serialNumber", "status", "state", "internalTemp", "signalStrength", "timeStamp")
@@ -321,3 +324,21 @@ SELECT CAST(floor(lat) AS INTEGER) AS lat_cell, CAST(floor(lon) AS INTEGER) AS l
        CAST(coalesce(sum(n.c), 0) AS BIGINT) AS readings
 FROM placed LEFT JOIN n USING (serialNumber) GROUP BY 1, 2
 """
+
+
+def device_details_merge(spark: SparkSession, source_dir: str, runs: int = 2) -> DataFrame:
+    """Merge device details into a dimension keyed by serialNumber, ``runs`` times.
+
+    Existing serial numbers are updated in every column, new ones inserted, none deleted;
+    merging the same input again changes nothing.
+    """
+    warehouse = Warehouse.fresh(spark, "device_details_merge")
+    name = keyed_dimension(warehouse, "device_details_dim", schemas.DEVICE_DETAILS)
+    for _ in range(runs):
+        merge_into(warehouse, name, _details(spark, source_dir), ["serialNumber"])
+    return warehouse.table(name)
+
+
+DEVICE_DETAILS_MERGE_SQL = """
+SELECT serialNumber, deviceModel, latitude, longitude, ipAddress, port FROM device_details
+"""
