@@ -109,7 +109,7 @@ class Warehouse:
         return int(observation.get["rows"])
 
     def _layout(self, name: str) -> dict:
-        columns = self.spark.catalog.listColumns(name, self.database)
+        columns = self.spark.catalog.listColumns(f"{self.database}.{name}")
         partition_cols = [c.name for c in columns if c.isPartition]
         bucket_cols = [c.name for c in columns if c.isBucket]
         num_buckets = 0
