@@ -25,9 +25,6 @@ from stowage.streaming.common import (
 )
 
 WINDOW = "15 minutes"
-# Lateness the live window counts accept before a window's state is dropped; readings
-# arrive up to three days late.
-LIVE_LATENESS = "7 days"
 # Lateness after which the closing window counts finalize a window and drop later readings.
 CLOSING_LATENESS = "1 hour"
 
@@ -36,21 +33,33 @@ def _event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", F.timestamp_millis("timeStamp"))
 
 
-def status_window_counts(stream: DataFrame, lateness: str = LIVE_LATENESS) -> DataFrame:
-    """Readings per 15-minute event-time window and normalized status."""
+def _watermarked(df: DataFrame, lateness: str | None) -> DataFrame:
+    return df.withWatermark("event_time", lateness) if lateness else df
+
+
+def status_window_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Readings per 15-minute event-time window and normalized status.
+
+    Without ``lateness`` no reading is ever dropped, however late; the state holds one
+    count per window and status, so it grows with the time covered, not with the number
+    of readings. With ``lateness`` a window is finalized once the watermark passes it.
+    """
     return (
-        _event_time(stream)
-        .withWatermark("event_time", lateness)
+        _watermarked(_event_time(stream), lateness)
         .groupBy(F.window("event_time", WINDOW).alias("w"), norm_label("status").alias("status"))
         .agg(F.count(F.lit(1)).alias("readings"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status", "readings")
     )
 
 
-def first_critical_per_day(stream: DataFrame, lateness: str = LIVE_LATENESS) -> DataFrame:
-    """Per device and UTC day, the first critical reading (ties: greatest temperature, nulls last)."""
+def first_critical_per_day(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Per device and UTC day, the first critical reading (ties: greatest temperature, nulls last).
+
+    Without ``lateness`` a late earlier reading always replaces the day's alert; with it,
+    a device-day's state is dropped once the watermark passes the day.
+    """
     critical = _event_time(stream).filter(norm_label("status") == CRITICAL)
-    first = critical.withWatermark("event_time", lateness).groupBy(
+    first = _watermarked(critical, lateness).groupBy(
         "serialNumber", F.window("event_time", "1 day").alias("d")
     ).agg(
         F.min(
@@ -98,11 +107,14 @@ def device_status_stream_dedup(spark: SparkSession, source_dir: str, output_dir:
     return spark.read.parquet(f"{out}/readings")
 
 
-def device_status_window_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def device_status_window_stream(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, lateness: str | None = None
+) -> DataFrame:
     """Live 15-minute status counts, updated as readings (late ones included) arrive."""
     out = output_dir or new_run_dir(spark, "device_status_window_stream")
     sink = KeyedUpdates(f"{out}/counts", ["window_start", "status"])
-    counts = status_window_counts(table_stream(spark, source_dir, "device_status_log")).drop("window_end")
+    stream = table_stream(spark, source_dir, "device_status_log")
+    counts = status_window_counts(stream, lateness).drop("window_end")
     run_to_completion(start_keyed_updates(counts, sink, f"{out}/_checkpoint"))
     return sink.current(spark, ["window_start", "status", "readings"])
 
@@ -120,11 +132,13 @@ def device_watermarked_window_counts(
     return spark.read.parquet(f"{out}/counts")
 
 
-def device_critical_alert_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def device_critical_alert_stream(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, lateness: str | None = None
+) -> DataFrame:
     """One alert per device and day at its first critical reading; a late earlier reading replaces it."""
     out = output_dir or new_run_dir(spark, "device_critical_alert_stream")
     sink = KeyedUpdates(f"{out}/alerts", ["serialNumber", "day"])
-    alerts = first_critical_per_day(table_stream(spark, source_dir, "device_status_log"))
+    alerts = first_critical_per_day(table_stream(spark, source_dir, "device_status_log"), lateness)
     run_to_completion(start_keyed_updates(alerts, sink, f"{out}/_checkpoint"))
     return sink.current(spark, ["serialNumber", "day", "first_critical_ts", "internalTemp"])
 
