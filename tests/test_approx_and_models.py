@@ -112,3 +112,14 @@ def test_recommendations_are_ten_unbought_products(spark, sf):
     owned = {r.accountNumber: r.n for r in bought.groupBy("accountNumber").agg(F.count(F.lit(1)).alias("n")).collect()}
     for account, n_owned in owned.items():
         assert per.get(account, 0) == min(10, n_products - n_owned)
+
+
+def test_models_score_after_a_counted_load(spark, sf):
+    # A load counts its rows with an observation; scoring in the same session must still work.
+    from stowage.plans import loads
+
+    loads.credit_fraud_load(spark, sf("sf0.001")).count()
+    scores = models.card_fraud_classifier(spark, sf("sf0.001"))
+    assert scores.filter(F.col("fraud_score").isNull()).count() == 0
+    forecast = models.device_failure_forecast(spark, sf("sf0.001"))
+    assert forecast.filter(F.col("critical_next_hour_probability").between(0, 1)).count() == forecast.count()
