@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -46,3 +46,15 @@ def check_name(value: str, what: str = "name") -> str:
     if not isinstance(value, str) or not _NAME_RE.fullmatch(value):
         raise ValueError(f"{what} must match [A-Za-z0-9_]+, got {value!r}")
     return value
+
+
+def write_and_reread(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the scratch root and read it back.
+
+    Used where a job reads the same derived table several times (model training makes
+    many passes): the derivation runs once, later reads start from files shared by the
+    cluster, and the lost work after an executor failure is a re-read, not a recompute.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from stowage.operators.graph import connected_components
+from stowage.operators.ids import dense_ids
 from stowage.operators.sequence import carry_forward, trailing_count, with_previous
 from stowage.plans.retail import association_rules, frequent_itemsets
 
@@ -136,3 +137,13 @@ def test_frequent_itemsets_and_rules_match_brute_force(spark):
     assert rules.keys() == expect.keys()
     for k, v in expect.items():
         assert all(abs(a - b) < 1e-9 for a, b in zip(rules[k], v))
+
+
+def test_dense_ids_number_each_distinct_value_once(spark):
+    rnd = random.Random(5)
+    values = [None, "", "a", "a", "A"] + [f"v{rnd.randrange(500)}" for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x string").repartition(7)
+    got = dense_ids(df, "x", "x_id", "test_ids").collect()
+    expected = {v for v in values if v is not None}
+    assert {r.x for r in got} == expected
+    assert sorted(r.x_id for r in got) == list(range(len(expected)))
