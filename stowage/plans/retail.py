@@ -27,7 +27,7 @@ from stowage.sinks.merge import keyed_dimension, merge_into
 from stowage.sinks.warehouse import Warehouse
 from stowage.sources.scan import SourceTables
 
-# Reference instant for recency.
+# Fixed instant from which recency is measured.
 RECENCY_AS_OF = "2026-04-01 00:00:00"
 # Share of baskets a product set must reach to count as frequent, and the smallest count.
 MIN_SUPPORT_SHARE = 0.001
