@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from stowage import schemas
 from stowage.functions.columns import norm_label, parse_decimal, utc_day_of_millis, valid_latitude, valid_longitude
-from stowage.operators.sequence import HOUR_MS, carry_forward, with_previous
+from stowage.operators.sequence import HOUR_MS, with_previous
 from stowage.sinks.merge import keyed_dimension, merge_into
 from stowage.sinks.warehouse import Warehouse
 from stowage.sources.scan import SourceTables
@@ -73,18 +73,28 @@ def state_transitions(log: DataFrame) -> DataFrame:
 def activity_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions of readings separated by silences longer than ``gap_ms``.
 
-    A row opens a session when it has no predecessor or the gap to it exceeds ``gap_ms``;
-    each row then takes the start of the last session opened at or before it, and sessions
-    are summarized with a partial aggregation.
+    Time is cut into slices ``gap_ms`` long. Two readings in one slice are less than
+    ``gap_ms`` apart, so only a slice's earliest reading can open a session, and it does
+    exactly when the device's previous non-empty slice ended more than ``gap_ms`` earlier
+    (or there is none). Readings are therefore reduced to one summary per device and
+    slice by a partial aggregation; the ordered work runs over those summaries, whose
+    number per device is bounded by its time span, however many readings it sends.
     """
     rows = distinct_readings(log).select("serialNumber", "timeStamp")
-    hour = F.floor(F.col("timeStamp") / HOUR_MS)
-    prev = with_previous(rows, ["serialNumber"], ["timeStamp"], ["timeStamp"], hour)
-    opens = ~F.col("_has_prev") | ((F.col("timeStamp") - F.col("prev_timeStamp")) > gap_ms)
-    flagged = prev.select("serialNumber", "timeStamp", F.when(opens, F.col("timeStamp")).alias("_start"))
-    assigned = carry_forward(flagged, ["serialNumber"], ["timeStamp"], "_start", hour, "session_start")
-    return assigned.groupBy("serialNumber", "session_start").agg(
-        F.max("timeStamp").alias("session_end"), F.count(F.lit(1)).alias("readings")
+    slices = rows.groupBy("serialNumber", F.floor(F.col("timeStamp") / gap_ms).alias("_slice")).agg(
+        F.min("timeStamp").alias("_first"), F.max("timeStamp").alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    per_device = Window.partitionBy("serialNumber").orderBy("_slice")
+    gap_before = F.col("_first") - F.lag("_last").over(per_device)
+    flagged = slices.withColumn("_opens", F.coalesce(gap_before > gap_ms, F.lit(True)))
+    started = flagged.withColumn(
+        "session_start",
+        F.max(F.when(F.col("_opens"), F.col("_first"))).over(
+            per_device.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    return started.groupBy("serialNumber", "session_start").agg(
+        F.max("_last").alias("session_end"), F.sum("_n").alias("readings")
     )
 
 
