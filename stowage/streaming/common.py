@@ -38,6 +38,23 @@ def table_stream(
     return reader.load(f"{source_dir.rstrip('/')}/[{name[0]}]{name[1:]}.{fmt}")
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB when the session still uses the in-memory default.
+
+    Deduplication keeps every distinct row and running aggregates keep every group, so
+    state grows with the data. The default provider holds all of it in executor memory;
+    RocksDB keeps it on the executors' local disks and uploads changes to the checkpoint.
+    A restarted query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(_STATE_PROVIDER, _IN_MEMORY_STATE) == _IN_MEMORY_STATE:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_STATE)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait until an ``availableNow`` query has processed everything and stopped."""
     query.awaitTermination()
@@ -67,6 +84,7 @@ class KeyedUpdates:
 def start_keyed_updates(
     aggregated: DataFrame, sink: KeyedUpdates, checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
+    prefer_disk_backed_state(aggregated.sparkSession)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(sink.write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
@@ -76,6 +94,7 @@ def start_keyed_updates(
 def start_file_append(
     df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger_once: bool = True
 ) -> StreamingQuery:
+    prefer_disk_backed_state(df.sparkSession)
     writer = df.writeStream.outputMode("append").format(fmt).option("path", path)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
@@ -85,6 +104,7 @@ def start_file_append(
 def start_batches(
     df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
+    prefer_disk_backed_state(df.sparkSession)
     writer = df.writeStream.outputMode("append").foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -112,3 +112,9 @@ def test_card_upsert_is_idempotent(spark, sf):
     assert kept.select(*rows.columns).subtract(rows).count() == 0
     assert device.device_details_merge(spark, sf("odd")).count() == rows.sparkSession.read.parquet(
         f"{sf('odd')}/device_details.parquet").count()
+
+
+def test_stateful_streams_keep_state_on_disk(spark, sf, tmp_dir):
+    device_stream.device_status_stream_dedup(spark, sf("sf0.001"), f"{tmp_dir}/dedup").count()
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert provider.endswith("RocksDBStateStoreProvider")
