@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,16 +66,25 @@ def card_account_spend_stream(spark: SparkSession, source_dir: str, output_dir:
 
 
 def card_fraud_stream_scoring(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, train_until: str = FRAUD_TRAIN_UNTIL
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    train_until: str = FRAUD_TRAIN_UNTIL,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Score streamed card transactions with a fraud model trained on the labelled history.
+    """Score streamed card transactions with a fraud model.
 
-    The model is fitted once on history before ``train_until``; the stream then applies
-    it to every arriving transaction with a readable timestamp and appends
+    With ``model_path`` the stored pipeline model there is used (for example one saved
+    by ``fit_and_store``); otherwise a model is fitted once on the labelled history before
+    ``train_until`` and stored under the scratch root. The stream then applies it to every
+    arriving transaction with a readable timestamp and appends
     ``(transactionid, event_time, fraud_score)`` exactly once.
     """
     out = output_dir or new_run_dir(spark, "card_fraud_stream_scoring")
-    model = train_fraud_model(SourceTables(spark, source_dir).read("card_transaction_history"), train_until)
+    if model_path:
+        model = PipelineModel.load(model_path)
+    else:
+        model = train_fraud_model(SourceTables(spark, source_dir).read("card_transaction_history"), train_until)
     stream = table_stream(spark, source_dir, "card_transaction_history")
     scored = score_fraud(model, fraud_features(stream)).select("transactionid", "event_time", "fraud_score")
     run_to_completion(start_file_append(scored, f"{out}/scores", f"{out}/_checkpoint"))

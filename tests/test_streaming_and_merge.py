@@ -118,3 +118,16 @@ def test_stateful_streams_keep_state_on_disk(spark, sf, tmp_dir):
     device_stream.device_status_stream_dedup(spark, sf("sf0.001"), f"{tmp_dir}/dedup").count()
     provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert provider.endswith("RocksDBStateStoreProvider")
+
+
+def test_fraud_stream_scores_with_a_stored_model(spark, sf, tmp_dir):
+    from stowage.plans import models
+    from stowage.sources.scan import SourceTables
+
+    card_rows = SourceTables(spark, sf("sf0.001")).read("card_transaction_history")
+    model = models.train_fraud_model(card_rows)
+    model.write().save(f"{tmp_dir}/model")
+    scored = card_stream.card_fraud_stream_scoring(spark, sf("sf0.001"), f"{tmp_dir}/out", model_path=f"{tmp_dir}/model")
+    expected = models.fraud_features(card_rows).count()
+    assert scored.count() == expected
+    assert scored.filter(~F.col("fraud_score").between(0, 1)).count() == 0
