@@ -31,60 +31,36 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the row just before, within the key.
 
-    Rows of a key are ordered by ``order`` (ascending, nulls first); ``slice_col`` must be
-    non-decreasing in that order (for example the hour of the event time). The first row
-    of a key gets nulls, and ``_has_prev`` tells a missing predecessor from null values.
+    Rows of a key are ordered by ``order`` (ascending, nulls first), ties broken by the
+    remaining columns; ``slice_col`` must be non-decreasing in that order (for example
+    the hour of the event time). The first row of a key gets nulls, and ``_has_prev``
+    tells a missing predecessor from null values.
+
+    Within a (key, slice) partition a lag gives every row but the first its predecessor.
+    The first row's predecessor is the last row of the key's previous non-empty slice:
+    only the first and last row of each slice are kept, at most two per slice, and a lag
+    over those per key finds it. Rows are numbered in a total order (up to identical
+    rows), so both uses of the numbered rows agree on which row is first.
     """
     keys, order, carry = list(keys), list(order), list(carry)
+    ties = [c for c in df.columns if c not in keys and c not in order]
     sliced = df.withColumn("_slice", slice_col)
-    w = Window.partitionBy(*keys, "_slice").orderBy(*_cols(order))
+    w = Window.partitionBy(*keys, "_slice").orderBy(*_cols(order), *_cols(ties))
     within = sliced.select(
         "*",
         F.row_number().over(w).alias("_pos"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
         *[F.lag(c).over(w).alias(prefix + c) for c in carry],
     )
-    # Last row of each slice, then the previous non-empty slice's last row for each slice.
-    tails = sliced.groupBy(*keys, "_slice").agg(
-        F.max_by(F.struct(*_cols(carry)), F.struct(*_cols(order))).alias("_tail")
-    )
-    per_key = Window.partitionBy(*keys).orderBy("_slice")
-    boundary = tails.select(*keys, "_slice", F.lag("_tail").over(per_key).alias("_before"))
-    firsts = within.filter(F.col("_pos") == 1).drop(*[prefix + c for c in carry])
-    firsts = firsts.join(boundary, [*keys, "_slice"], "left").select(
-        *[c for c in firsts.columns],
-        *[F.col(f"_before.{c}").alias(prefix + c) for c in carry],
-        F.col("_before").isNotNull().alias("_has_prev"),
-    )
+    per_key = Window.partitionBy(*keys).orderBy("_slice", "_pos")
+    ends = within.filter((F.col("_pos") == 1) | F.col("_last")).drop(*[prefix + c for c in carry])
+    firsts = ends.select(
+        "*",
+        *[F.lag(c).over(per_key).alias(prefix + c) for c in carry],
+        F.lag(F.lit(True)).over(per_key).isNotNull().alias("_has_prev"),
+    ).filter(F.col("_pos") == 1)
     rest = within.filter(F.col("_pos") > 1).withColumn("_has_prev", F.lit(True))
-    return firsts.unionByName(rest).drop("_slice", "_pos")
-
-
-def carry_forward(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    slice_col: Column,
-    out: str,
-) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` at or before each row within its key."""
-    keys, order = list(keys), list(order)
-    sliced = df.withColumn("_slice", slice_col)
-    w = Window.partitionBy(*keys, "_slice").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumn(out, F.last(value, ignorenulls=True).over(w))
-    last_in_slice = sliced.filter(F.col(value).isNotNull()).groupBy(*keys, "_slice").agg(
-        F.max_by(F.col(value), F.struct(*_cols(order))).alias("_last")
-    )
-    # Every slice of the key, so that a slice without values still sees earlier ones.
-    slices = sliced.select(*keys, "_slice").distinct()
-    per_key = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.join(last_in_slice, [*keys, "_slice"], "left").select(
-        *keys, "_slice", F.last("_last", ignorenulls=True).over(per_key).alias("_carried")
-    )
-    done = within.filter(F.col(out).isNotNull())
-    todo = within.filter(F.col(out).isNull()).drop(out)
-    todo = todo.join(carried, [*keys, "_slice"], "left").withColumnRenamed("_carried", out)
-    return done.unionByName(todo).drop("_slice")
+    return firsts.unionByName(rest).drop("_slice", "_pos", "_last")
 
 
 def trailing_count(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stowage.operators.graph import connected_components
 from stowage.operators.ids import dense_ids
-from stowage.operators.sequence import carry_forward, trailing_count, with_previous
+from stowage.operators.sequence import trailing_count, with_previous
 from stowage.plans.retail import association_rules, frequent_itemsets
 
 HOUR = 3_600_000
@@ -40,19 +40,19 @@ def test_with_previous_matches_sorted_scan(spark):
             assert got[r[0]] == want
 
 
-def test_carry_forward_matches_sorted_scan(spark):
+def test_with_previous_breaks_order_ties_by_the_other_columns(spark):
     rows = _events(seed=5)
-    df = spark.createDataFrame(rows, "id long, k string, t long, v int")
-    got = carry_forward(df, ["k"], ["t", "id"], "v", F.floor(F.col("t") / HOUR), "last_v")
-    got = {r.id: r.last_v for r in got.collect()}
+    df = spark.createDataFrame(rows, "id long, k string, t long, v int").repartition(5)
+    out = with_previous(df, ["k"], ["t"], ["id"], F.floor(F.col("t") / HOUR)).collect()
+    assert sorted(r.id for r in out) == sorted(r[0] for r in rows)
+    got = {r.id: (r.prev_id, r._has_prev) for r in out}
     by_key = defaultdict(list)
     for r in rows:
         by_key[r[1]].append(r)
     for key_rows in by_key.values():
-        last = None
-        for r in sorted(key_rows, key=lambda r: (r[2], r[0])):
-            last = r[3] if r[3] is not None else last
-            assert got[r[0]] == last
+        key_rows.sort(key=lambda r: (r[2], r[0]))
+        for i, r in enumerate(key_rows):
+            assert got[r[0]] == ((key_rows[i - 1][0], True) if i else (None, False))
 
 
 def test_trailing_count_matches_brute_force(spark):
