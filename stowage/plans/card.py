@@ -26,7 +26,7 @@ from stowage.functions.columns import (
 )
 from stowage.operators.sequence import HOUR_MS, trailing_count, with_previous
 from stowage.session import new_run_dir
-from stowage.sinks.merge import keyed_dimension, merge_into
+from stowage.sinks.merge import keyed_dimension, keyed_rows, merge_into
 from stowage.sinks.warehouse import Warehouse
 from stowage.sources.scan import SourceTables
 
@@ -276,7 +276,7 @@ def card_transaction_upsert(spark: SparkSession, source_dir: str, runs: int = 2)
     name = keyed_dimension(warehouse, "card_transactions_by_id", keyed)
     for _ in range(runs):
         merge_into(warehouse, name, _card(spark, source_dir), ["transactionid"])
-    return warehouse.table(name)
+    return keyed_rows(warehouse, name)
 
 
 # DuckDB statements stating what the card jobs return, over tables named as the sources.

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from stowage import schemas
 from stowage.functions.columns import norm_label, parse_decimal, utc_day_of_millis, valid_latitude, valid_longitude
 from stowage.operators.sequence import HOUR_MS, with_previous
-from stowage.sinks.merge import keyed_dimension, merge_into
+from stowage.sinks.merge import keyed_dimension, keyed_rows, merge_into
 from stowage.sinks.warehouse import Warehouse
 from stowage.sources.scan import SourceTables
 
@@ -346,7 +346,7 @@ def device_details_merge(spark: SparkSession, source_dir: str, runs: int = 2) ->
     name = keyed_dimension(warehouse, "device_details_dim", schemas.DEVICE_DETAILS)
     for _ in range(runs):
         merge_into(warehouse, name, _details(spark, source_dir), ["serialNumber"])
-    return warehouse.table(name)
+    return keyed_rows(warehouse, name)
 
 
 DEVICE_DETAILS_MERGE_SQL = """

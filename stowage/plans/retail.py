@@ -23,7 +23,7 @@ from stowage.functions.columns import (
 )
 from stowage.operators.graph import connected_components
 from stowage.plans.loads import retail_item_join
-from stowage.sinks.merge import keyed_dimension, merge_into
+from stowage.sinks.merge import keyed_dimension, keyed_rows, merge_into
 from stowage.sinks.warehouse import Warehouse
 from stowage.sources.scan import SourceTables
 
@@ -294,7 +294,7 @@ def retail_product_upsert(spark: SparkSession, source_dir: str, runs: int = 2) -
     name = keyed_dimension(warehouse, "retail_product_dim", schemas.RETAIL_PRODUCT)
     for _ in range(runs):
         merge_into(warehouse, name, _src(spark, source_dir).read("retail_product"), ["productId"])
-    return warehouse.table(name)
+    return keyed_rows(warehouse, name)
 
 
 # DuckDB statements stating what the retail jobs return, over tables named as the sources.

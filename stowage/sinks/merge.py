@@ -1,26 +1,34 @@
 """Keyed merges (upserts) into warehouse tables stored as plain files.
 
-Plain ORC/Parquet tables cannot update rows in place, so a merge is copy-on-write: the
-merged snapshot (target rows whose key the update does not carry, plus one update row per
-key) is written to a new folder, and the table is then pointed at it with
-``ALTER TABLE ... SET LOCATION``. Readers see the old snapshot or the new one, never a
-mix; a failed merge leaves the table as it was. Each merge is one shuffle join on the key.
+Plain ORC/Parquet tables cannot update rows in place, so a merge is copy-on-write at the
+level of key buckets. A keyed table is partitioned by ``_key_bucket``, a hash of the key
+modulo a bucket count fixed when the table is created. A merge first finds the update
+rows that would change the table (new keys or new contents, compared null-safely), then
+rewrites only the buckets holding them. It writes each bucket's merged rows to a new
+folder and points that partition at it. A rerun of the same input changes no row, so it
+writes nothing. An incremental update rewrites its buckets, not the table. Every key
+lives in one bucket, so a reader sees each key's old or new row, never both; a failed
+merge leaves every partition as it was.
 
 When the update carries several different rows for one key, the one kept is the greatest
-row in column order, so the outcome never depends on row order or file splits, and
-merging the same input again changes nothing.
+row in column order, so the outcome never depends on row order or file splits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stowage.sinks.warehouse import TableSpec, Warehouse, align_columns
 
+KEY_BUCKET = "_key_bucket"
+BUCKETS_PROPERTY = "stowage.key_buckets"
+# Buckets of a keyed table: the unit a merge rewrites. More buckets mean smaller rewrites
+# for incremental merges and more (smaller) files.
+DEFAULT_KEY_BUCKETS = 64
 VERSION_PROPERTY = "stowage.snapshot"
 
 
@@ -46,19 +54,42 @@ def merged(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(chosen)
 
 
-def merge_into(warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequence[str]) -> None:
-    """Upsert ``updates`` into table ``name`` by ``keys``; the table must exist."""
+def key_bucket(keys: Sequence[str], n: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
+
+
+def merge_into(warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequence[str]) -> int:
+    """Upsert ``updates`` into keyed table ``name`` by ``keys``; return the buckets rewritten."""
     spark = warehouse.spark
     qualified = warehouse.qualified(name)
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+    n = int(props[BUCKETS_PROPERTY])
     version = int(props.get(VERSION_PROPERTY, "0")) + 1
     target = warehouse.table(name)
-    new = align_columns(merged(target, align_columns(updates, target.schema), keys), target.schema)
+    data = StructType([f for f in target.schema.fields if f.name != KEY_BUCKET])
+    chosen = one_row_per_key(align_columns(updates, data), keys).withColumn(KEY_BUCKET, key_bucket(keys, n))
+    # Rows that would change the table; the bucket ids are at most n small integers.
+    changed = chosen.subtract(target.select(*chosen.columns))
+    touched = sorted(r[0] for r in changed.select(KEY_BUCKET).distinct().collect())
+    if not touched:
+        return 0
+    in_touched = F.col(KEY_BUCKET).isin(touched)
+    rewritten = merged(target.filter(in_touched), chosen.filter(in_touched), keys)
     location = f"{warehouse.location}/_snapshots/{name}/{version:06d}"
-    new.write.mode("errorifexists").format(_format_of(warehouse, name)).save(location)
-    spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+    rewritten.select(*target.columns).write.mode("errorifexists").partitionBy(KEY_BUCKET).format(
+        _format_of(warehouse, name)
+    ).save(location)
+    existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+    for b in touched:
+        spec = f"PARTITION (`{KEY_BUCKET}` = {b})"
+        folder = f"{location}/{KEY_BUCKET}={b}"
+        if b in existing:
+            spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE {qualified} ADD {spec} LOCATION '{folder}'")
     spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}')")
     spark.catalog.refreshTable(f"{warehouse.database}.{name}")
+    return len(touched)
 
 
 def _format_of(warehouse: Warehouse, name: str) -> str:
@@ -67,6 +98,27 @@ def _format_of(warehouse: Warehouse, name: str) -> str:
     return row["data_type"] if row else "orc"
 
 
-def keyed_dimension(warehouse: Warehouse, base: str, schema: StructType, cluster: str | None = None) -> str:
-    """Create an empty, unpartitioned dimension table for merges if absent; return its name."""
-    return warehouse.create(TableSpec(base, schema), cluster)
+def keyed_dimension(
+    warehouse: Warehouse,
+    base: str,
+    schema: StructType,
+    cluster: str | None = None,
+    buckets: int = DEFAULT_KEY_BUCKETS,
+) -> str:
+    """Create an empty keyed table for merges if absent; return its name.
+
+    The table holds ``schema``'s columns plus the ``_key_bucket`` partition column; the
+    bucket count is recorded with the table, so every merge hashes keys the same way.
+    """
+    spec = TableSpec(base, StructType([*schema.fields, StructField(KEY_BUCKET, IntegerType())]), (KEY_BUCKET,))
+    name = warehouse.create(spec, cluster)
+    qualified = warehouse.qualified(name)
+    props = {r["key"] for r in warehouse.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+    if BUCKETS_PROPERTY not in props:
+        warehouse.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(buckets)}')")
+    return name
+
+
+def keyed_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of a keyed table, without its bucket column."""
+    return warehouse.table(name).drop(KEY_BUCKET)

@@ -131,3 +131,29 @@ def test_fraud_stream_scores_with_a_stored_model(spark, sf, tmp_dir):
     expected = models.fraud_features(card_rows).count()
     assert scored.count() == expected
     assert scored.filter(~F.col("fraud_score").between(0, 1)).count() == 0
+
+
+def test_merge_rewrites_only_buckets_with_changed_rows(spark, tmp_dir):
+    from stowage.sinks.merge import keyed_dimension, keyed_rows, merge_into
+
+    warehouse = Warehouse(spark, "merge_buckets", f"{tmp_dir}/wh")
+    schema = "k string, v int, note string"
+    name = keyed_dimension(warehouse, "dim", spark.createDataFrame([], schema).schema, buckets=8)
+    rows = [(f"k{i}", i, None if i % 3 else "x") for i in range(200)]
+    assert merge_into(warehouse, name, spark.createDataFrame(rows, schema), ["k"]) == 8
+
+    def snapshots():
+        return sorted(os.listdir(f"{warehouse.location}/_snapshots/{name}"))
+
+    assert merge_into(warehouse, name, spark.createDataFrame(rows, schema), ["k"]) == 0
+    assert snapshots() == ["000001"]
+    # One changed row and one new key: at most two buckets are rewritten.
+    update = spark.createDataFrame([("k5", -5, "changed"), ("new", 1, None)], schema)
+    assert 1 <= merge_into(warehouse, name, update, ["k"]) <= 2
+    assert snapshots() == ["000001", "000002"]
+    written = [f for f in os.listdir(f"{warehouse.location}/_snapshots/{name}/000002") if f.startswith("_key_bucket=")]
+    assert 1 <= len(written) <= 2
+    got = {r.k: (r.v, r.note) for r in keyed_rows(warehouse, name).collect()}
+    want = {k: (v, n) for k, v, n in rows}
+    want.update({"k5": (-5, "changed"), "new": (1, None)})
+    assert got == want
