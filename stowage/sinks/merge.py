@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from stowage.sinks.warehouse import TableSpec, Warehouse, align_columns
+from stowage.sinks.warehouse import TableSpec, Warehouse, align_columns, rebalance_for_write
 
 KEY_BUCKET = "_key_bucket"
 BUCKETS_PROPERTY = "stowage.key_buckets"
@@ -76,17 +76,19 @@ def merge_into(warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequen
     in_touched = F.col(KEY_BUCKET).isin(touched)
     rewritten = merged(target.filter(in_touched), chosen.filter(in_touched), keys)
     location = f"{warehouse.location}/_snapshots/{name}/{version:06d}"
-    rewritten.select(*target.columns).write.mode("errorifexists").partitionBy(KEY_BUCKET).format(
+    # Each bucket's rows go to one task (hot buckets split), so a bucket is a few files.
+    rebalance_for_write(rewritten.select(*target.columns), [KEY_BUCKET], None, 0).write.mode("errorifexists").partitionBy(KEY_BUCKET).format(
         _format_of(warehouse, name)
     ).save(location)
     existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-    for b in touched:
-        spec = f"PARTITION (`{KEY_BUCKET}` = {b})"
-        folder = f"{location}/{KEY_BUCKET}={b}"
-        if b in existing:
-            spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{folder}'")
-        else:
-            spark.sql(f"ALTER TABLE {qualified} ADD {spec} LOCATION '{folder}'")
+    def spec(b: int) -> str:
+        return f"PARTITION (`{KEY_BUCKET}` = {b})"
+
+    for b in (b for b in touched if b in existing):
+        spark.sql(f"ALTER TABLE {qualified} {spec(b)} SET LOCATION '{location}/{KEY_BUCKET}={b}'")
+    added = [f"{spec(b)} LOCATION '{location}/{KEY_BUCKET}={b}'" for b in touched if b not in existing]
+    if added:
+        spark.sql(f"ALTER TABLE {qualified} ADD " + " ".join(added))
     spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}')")
     spark.catalog.refreshTable(f"{warehouse.database}.{name}")
     return len(touched)
