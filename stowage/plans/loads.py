@@ -264,25 +264,23 @@ def bucketed_warehouse_tables(spark: SparkSession, source_dir: str, cluster: str
     check_name(cluster, "cluster name")
     warehouse = Warehouse.fresh(spark, "bucketed_warehouse_tables")
     sources = SourceTables(spark, source_dir)
+    # The tables are new, so rows after the load are the rows each append counted while
+    # writing; the run reports hold one small row per table.
+    written: dict[str, int] = {}
     for app in ("DeviceManager", "Retail"):
-        run_application(spark, app, cluster, sources, warehouse, bucketed=True)
-    frames = []
+        report = run_application(spark, app, cluster, sources, warehouse, bucketed=True)
+        written.update({r["target"]: r["rows_written"] for r in report.collect()})
+    rows = []
     for base in DECLARED_BUCKETS:
         name = f"{base}_{cluster}"
         layout = warehouse.layout(name)
-        frames.append(
-            warehouse.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"),
-                F.lit(",".join(layout["partition_cols"])).alias("partition_columns"),
-                F.lit(layout["bucket_col"]).cast("string").alias("bucket_column"),
-                F.lit(layout["num_buckets"]).cast("int").alias("num_buckets"),
-                "row_count",
-            )
+        rows.append(
+            (name, ",".join(layout["partition_cols"]), layout["bucket_col"], layout["num_buckets"], written[name])
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return spark.createDataFrame(
+        rows,
+        "table_name string, partition_columns string, bucket_column string, num_buckets int, row_count bigint",
+    )
 
 
 def retail_item_join_job(spark: SparkSession, source_dir: str) -> DataFrame:
