@@ -1,13 +1,12 @@
-"""Connected components of a bipartite node–hub graph with iterative DataFrame joins.
-
-Nodes are linked when they share a hub (for example, accounts sharing a client IP
-address). No pairs of nodes are ever generated: each round sends the smallest label
-of each hub's nodes to the hub and back to its nodes, so the work per round is linear
-in the number of links, and a hub linked to a large share of all nodes is handled by
-partial aggregation rather than by materializing its pairs. Labels converge to the
-smallest node of each component after at most (diameter + 1) rounds. Each round's
-labels are checkpointed to the session's checkpoint folder, which cuts the lineage and
-lets a lost executor recompute only the current round.
+"""Connected components by alternating star steps, as DataFrame joins and aggregations.
+
+Each round links every node's neighbours to the smallest node among them: first the
+larger ones (large star), then the smaller ones (small star). Paths shrink by a constant
+factor, so the number of rounds grows with the logarithm of the longest chain, and at
+the end every node points to the smallest one of its component. No pairs of a node's
+neighbours are ever made: a step leaves at most as many edges as it was given. Each
+round is checkpointed to the session's checkpoint folder, which cuts the lineage; Spark
+removes old checkpoints where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
 """
 
 from __future__ import annotations
@@ -18,25 +17,46 @@ from pyspark.sql import functions as F
 from stowage.session import scratch_root
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node of ``links(node, hub)`` with the smallest node of its component.
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.filter(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from a larger node to a smaller one, and so do those returned."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    others = edges.join(smallest, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return others.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges(a, b)``; the component is its smallest node.
+
+    Edges with a null end are ignored. An edge from a node to itself makes it a component.
+    """
+    scratch_root(edges.sparkSession)
+    known = edges.select("a", "b").filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
+    current = known.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    state = None
+    while True:
+        current = _small_star(_large_star(current)).checkpoint()
+        digest = F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))
+        before, state = state, current.agg(F.count(F.lit(1)), digest).first()
+        if state == before:
+            break
+    roots = known.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return roots.join(current.select(F.col("u").alias("node"), "v"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component")
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes of ``links(node, hub)``, which are linked when they share a hub.
 
-    Returns ``(node, component)``. Null nodes or hubs are ignored.
+    A hub links each of its nodes to the smallest one, so a hub of very many nodes costs
+    one edge for each. Null nodes or hubs are ignored.
     """
-    scratch_root(links.sparkSession)
-    edges = links.select("node", "hub").filter(F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        hub_min = edges.join(labels, "node").groupBy("hub").agg(F.min("component").alias("_hub_min"))
-        offered = edges.join(hub_min, "hub").groupBy("node").agg(F.min("_hub_min").alias("_offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+    known = links.select("node", "hub").filter(F.col("node").isNotNull() & F.col("hub").isNotNull())
+    smallest = known.groupBy("hub").agg(F.min("node").alias("b"))
+    return components_of_edges(known.join(smallest, "hub").select(F.col("node").alias("a"), "b"))
