@@ -286,7 +286,9 @@ def markup_label(block: Block) -> bool:
 
 def _renamed(block: Block, main: bool, kind: str, rng: np.random.Generator) -> Block:
     """The block as another site would mark it up."""
-    inner = block.path[-1][0] if block.path and block.path[-1][0] in ("p", "li", "h1", "h2", "h3", "td", "blockquote") else "p"
+    inner = str(rng.choice(["p", "p", "p", "h1", "h2", "h3", "li", "td", "blockquote"]))
+    if rng.random() < 0.3:  # headings and points are short, in the main text and elsewhere
+        block = Block(block.path, " ".join(block.text.split()[: int(rng.integers(1, 7))]), 0)
     if main:
         shell = ((kind,),) if kind in ("article", "main") else (("div", kind),)
         return Block((("html",), ("body",), *shell, (inner,)), block.text, block.link_chars)
