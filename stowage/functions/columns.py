@@ -44,13 +44,14 @@ def parse_utc_timestamp(c: Column | str, formats=CARD_TIMESTAMP_FORMATS) -> Colu
     """The instant a text timestamp names, or null when it matches none of ``formats``.
 
     Forms without an offset are read as UTC by appending ``Z`` and parsing with an
-    offset field, so the result does not depend on the session time zone.
+    offset field, so the result does not depend on the session time zone. Forms with an
+    offset field take ``Z`` only.
     """
     col = _col(c)
     parsed = []
     for fmt in formats:
         if fmt.endswith("X"):
-            parsed.append(F.try_to_timestamp(col, F.lit(fmt)))
+            parsed.append(F.when(col.endswith("Z"), F.try_to_timestamp(col, F.lit(fmt))))
         else:
             parsed.append(F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit(fmt + "X")))
     return F.coalesce(*parsed)
@@ -80,7 +81,7 @@ def parse_decimal(c: Column | str, allow_space: bool = False) -> Column:
     ignored.
     """
     col = strip_space(c) if allow_space else _col(c)
-    return F.when(col.rlike("^" + _DECIMAL + "$"), col.cast("double"))
+    return F.when(col.rlike("^(" + _DECIMAL + r")\z"), col.cast("double"))
 
 
 def valid_latitude(c: Column) -> Column:

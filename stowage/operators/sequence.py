@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stowage.session import write_and_reread
+
 HOUR_MS = 3_600_000
 
 
@@ -52,6 +54,7 @@ def with_previous(
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
         *[F.lag(c).over(w).alias(prefix + c) for c in carry],
     )
+    within = write_and_reread(within, "numbered_rows")  # read twice below
     per_key = Window.partitionBy(*keys).orderBy("_slice", "_pos")
     ends = within.filter((F.col("_pos") == 1) | F.col("_last")).drop(*[prefix + c for c in carry])
     firsts = ends.select(
@@ -74,13 +77,13 @@ def trailing_count(
 
     Each row is also copied into the next span-sized slice as context, so every window
     lies within one (key, slice) partition: the hot key is split into slices and the extra
-    cost is one copy of the data.
+    cost is one copy of the data. ``df`` is computed once.
     """
     keys = list(keys)
     slice_of = F.floor(F.col(time_ms) / span_ms)
-    own = df.withColumn("_slice", slice_of).withColumn("_own", F.lit(True))
-    ctx = df.select(*keys, time_ms).withColumn("_slice", slice_of + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ctx, allowMissingColumns=True)
+    both = df.withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
+        {"_slice": slice_of + F.col("_later"), "_own": F.col("_later") == 0}
+    )
     w = Window.partitionBy(*keys, "_slice").orderBy(F.col(time_ms)).rangeBetween(-span_ms, 0)
     counted = both.withColumn(out, F.count(F.lit(1)).over(w))
-    return counted.filter(F.col("_own")).drop("_slice", "_own")
+    return counted.filter(F.col("_own")).drop("_slice", "_own", "_later")

@@ -191,7 +191,7 @@ def copy_customer_accounts(
     is appended. Opt-in: no application runs it.
     """
     check_name(cluster, "cluster name")
-    accounts = sources.read("customer_account")
+    accounts = sources.read_as_stored("customer_account")
     spec = TableSpec(CUSTOMER_ACCOUNT_TARGET.base, accounts.schema)
     name = warehouse.create(spec, cluster)
     warehouse.append(accounts, name)
@@ -236,6 +236,23 @@ def retail_load(spark: SparkSession, source_dir: str, cluster: str = DEFAULT_CLU
     return _union_targets(warehouse, names, cols)
 
 
+def read_retail_history(warehouse: Warehouse, cluster: str, account_types: list[str], states: list[str]) -> DataFrame:
+    """Rows of the loaded retail history for some account types and ship-to states.
+
+    Both are partition columns, so only the folders of the chosen values are read. Values
+    are compared exactly; null and empty ones are never chosen.
+    """
+    history = warehouse.table(RETAIL_HISTORY_TARGET.name(cluster))
+    return history.filter(F.col("accountType").isin(account_types) & F.col("shipToState").isin(states))
+
+
+def warehouse_partition_read(spark: SparkSession, source_dir: str, cluster: str = DEFAULT_CLUSTER) -> DataFrame:
+    """Load the retail history, then read business and credit sales shipped to three large states."""
+    warehouse = Warehouse.fresh(spark, "warehouse_partition_read")
+    run_application(spark, "Retail", cluster, SourceTables(spark, source_dir), warehouse)
+    return read_retail_history(warehouse, cluster, ["CREDIT", "BUSINESS"], ["CA", "NY", "TX"])
+
+
 def customer_account_copy(spark: SparkSession, source_dir: str, cluster: str = DEFAULT_CLUSTER) -> DataFrame:
     """Copy customer accounts into a fresh warehouse and return the target's rows."""
     warehouse = Warehouse.fresh(spark, "customer_account_copy")
@@ -367,3 +384,8 @@ SELECT accountnumber, frauduent, merchantid, merchanttype, amount, currency, isc
        transactionid, transactiontimestamp, distancefromhome, distancefromprev, accounttype
 FROM card_transaction_history
 """
+
+WAREHOUSE_PARTITION_READ_SQL = f"""
+SELECT * FROM ({RETAIL_ITEM_JOIN_SQL})
+WHERE accountType IN ('CREDIT', 'BUSINESS') AND shipToState IN ('CA', 'NY', 'TX')
+"""

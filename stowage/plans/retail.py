@@ -22,6 +22,7 @@ from stowage.functions.columns import (
     whole_days_between,
 )
 from stowage.operators.graph import connected_components
+from stowage.session import write_and_reread
 from stowage.plans.loads import retail_item_join
 from stowage.sinks.merge import keyed_dimension, keyed_rows, merge_into
 from stowage.sinks.warehouse import Warehouse
@@ -141,8 +142,10 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     """Rules ``antecedent -> consequent`` from frequent sets, with confidence, support and lift.
 
     Every subset of a frequent set is frequent, so each rule's antecedent and consequent
-    frequencies are found by equi-joins on the sorted item arrays.
+    frequencies are found by equi-joins on the sorted item arrays. The sets are written
+    once, since three joins read them.
     """
+    itemsets = write_and_reread(itemsets, "itemsets")
     cands = itemsets.filter(F.size("items") >= 2).select(
         "items", "freq", F.explode("items").alias("consequent")
     ).withColumn("antecedent", F.array_sort(F.array_remove("items", F.col("consequent"))))

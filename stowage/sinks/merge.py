@@ -2,13 +2,14 @@
 
 Plain ORC/Parquet tables cannot update rows in place, so a merge is copy-on-write at the
 level of key buckets. A keyed table is partitioned by ``_key_bucket``, a hash of the key
-modulo a bucket count fixed when the table is created. A merge first finds the update
-rows that would change the table (new keys or new contents, compared null-safely), then
-rewrites only the buckets holding them. It writes each bucket's merged rows to a new
-folder and points that partition at it. A rerun of the same input changes no row, so it
-writes nothing. An incremental update rewrites its buckets, not the table. Every key
-lives in one bucket, so a reader sees each key's old or new row, never both; a failed
-merge leaves every partition as it was.
+modulo a bucket count fixed when the table is created. A merge reads the buckets that the
+update's keys fall in and finds the update rows that would change them (new keys or new
+contents, compared null-safely), then rewrites only the buckets holding such rows. It
+writes their merged rows to a folder of its own and points the partitions at it. A rerun
+of the same input changes no row, so it writes nothing. Every key lives in one bucket, so
+a reader sees each key's old or new row, never both. A merge that fails while it writes
+leaves the table as it was; one that fails while it points partitions at the new folder
+leaves some buckets new and some old, and running it again completes it.
 
 When the update carries several different rows for one key, the one kept is the greatest
 row in column order, so the outcome never depends on row order or file splits.
@@ -16,12 +17,16 @@ row in column order, so the outcome never depends on row order or file splits.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from stowage.session import write_and_reread
 from stowage.sinks.warehouse import TableSpec, Warehouse, align_columns, rebalance_for_write
 
 KEY_BUCKET = "_key_bucket"
@@ -46,11 +51,13 @@ def one_row_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
 def merged(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows not matched by key, plus one update row per key (rows are never deleted).
 
-    A null key never matches, so target rows with a null key are kept as they are.
+    Keys are compared null-safely: a null key is a key like any other.
     """
     keys = list(keys)
     chosen = one_row_per_key(updates.select(*target.columns), keys)
-    kept = target.join(chosen.select(*keys), keys, "left_anti")
+    given = chosen.select(*[F.col(k).alias(f"_given_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_given_{k}")) for k in keys]
+    kept = target.join(given, reduce(and_, same), "left_anti")
     return kept.unionByName(chosen)
 
 
@@ -67,15 +74,19 @@ def merge_into(warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequen
     version = int(props.get(VERSION_PROPERTY, "0")) + 1
     target = warehouse.table(name)
     data = StructType([f for f in target.schema.fields if f.name != KEY_BUCKET])
-    chosen = one_row_per_key(align_columns(updates, data), keys).withColumn(KEY_BUCKET, key_bucket(keys, n))
-    # Rows that would change the table; the bucket ids are at most n small integers.
-    changed = chosen.subtract(target.select(*chosen.columns))
+    chosen = write_and_reread(
+        one_row_per_key(align_columns(updates, data), keys).withColumn(KEY_BUCKET, key_bucket(keys, n)), "merge_updates"
+    )
+    # The bucket ids are at most n small integers.
+    given = [r[0] for r in chosen.select(KEY_BUCKET).distinct().collect()]
+    changed = chosen.subtract(target.filter(F.col(KEY_BUCKET).isin(given)).select(*chosen.columns))
     touched = sorted(r[0] for r in changed.select(KEY_BUCKET).distinct().collect())
     if not touched:
         return 0
     in_touched = F.col(KEY_BUCKET).isin(touched)
     rewritten = merged(target.filter(in_touched), chosen.filter(in_touched), keys)
-    location = f"{warehouse.location}/_snapshots/{name}/{version:06d}"
+    # A folder for each attempt: what a failed one left is never in the way.
+    location = f"{warehouse.location}/_snapshots/{name}/{version:06d}-{uuid.uuid4().hex[:8]}"
     # Each bucket's rows go to one task (hot buckets split), so a bucket is a few files.
     rebalance_for_write(rewritten.select(*target.columns), [KEY_BUCKET], None, 0).write.mode("errorifexists").partitionBy(KEY_BUCKET).format(
         _format_of(warehouse, name)

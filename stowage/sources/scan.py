@@ -75,6 +75,10 @@ class SourceTables:
     def read(self, name: str) -> DataFrame:
         return source_scan(self.spark, schemas.SOURCES[name], self.fmt, self.path(name))
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """The table with every column it has, declared or not."""
+        return self.spark.read.format(self.fmt).load(self.path(name))
+
 
 def card_transactions_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The card transaction source read whole with its fourteen declared columns."""

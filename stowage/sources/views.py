@@ -21,21 +21,35 @@ def sql_over_views(spark: SparkSession, views: Mapping[str, DataFrame], statemen
     return spark.sql(statement)
 
 
-# The retail history statement, written as a comma join over the registered sources.
-RETAIL_HISTORY_STATEMENT = """
-SELECT a.transactionId, locationId, productId AS item, accountNumber, amount, currency, isCardPresent,
-       transactionTimeStamp, accountType, shipToState
-FROM retail_transactions AS a, retail_item_transactions AS b
-WHERE a.transactionId = b.transactionId
+#: Units, buyers and list-price revenue of each product category, best-selling first.
+CATEGORY_SALES_STATEMENT = """
+WITH sold AS (
+  SELECT productId, count(*) AS units, count(DISTINCT transactionId) AS baskets
+  FROM basket_lines
+  GROUP BY productId
+)
+SELECT coalesce(catalog.productCategory, 'unknown') AS category,
+       sum(sold.units) AS units,
+       max(sold.baskets) AS most_baskets_of_a_product,
+       round(sum(sold.units * catalog.price), 2) AS list_revenue
+FROM sold
+LEFT JOIN catalog ON catalog.productId = sold.productId
+GROUP BY ALL
 """
 
 
-def retail_history_over_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register the retail sources as views and run the retail history statement over them."""
+def category_sales_over_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register sold items and the product catalog as views and summarise sales by category."""
     src = SourceTables(spark, source_dir)
-    views = {
-        "retail_transactions": src.read("retail_transaction_history"),
-        "retail_item_transactions": src.read("retail_transaction_items"),
-        "retail_products": src.read("retail_product"),
-    }
-    return sql_over_views(spark, views, RETAIL_HISTORY_STATEMENT)
+    views = {"basket_lines": src.read("retail_transaction_items"), "catalog": src.read("retail_product")}
+    return sql_over_views(spark, views, CATEGORY_SALES_STATEMENT)
+
+
+#: The same summary over the source tables, to check results against.
+CATEGORY_SALES_SQL = """
+SELECT coalesce(p.productCategory, 'unknown') AS category, sum(n)::BIGINT AS units, max(baskets) AS most_baskets_of_a_product,
+       round(sum(n * p.price), 2) AS list_revenue
+FROM (SELECT productId, count(*) AS n, count(DISTINCT transactionId) AS baskets FROM retail_transaction_items GROUP BY 1) i
+LEFT JOIN retail_product p USING (productId)
+GROUP BY 1
+"""

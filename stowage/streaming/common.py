@@ -5,8 +5,9 @@ resumes from the recorded offsets, and every micro-batch is replayed with the sa
 input after a failure. Sinks are idempotent per batch, so a replayed batch replaces its
 own output instead of adding to it:
 
-* append-only results use Spark's file sink, whose commit log makes each batch's files
-  visible exactly once;
+* append-only results in a folder of their own use Spark's file sink, whose commit log
+  makes each batch's files visible exactly once;
+* appends to a table that other jobs load too use :class:`PublishedBatches`;
 * update-mode aggregates use :class:`KeyedUpdates`, which writes each batch's changed
   rows to a folder named by the batch id (overwritten on replay); the current result is
   the row from the latest batch for each key.
@@ -14,11 +15,13 @@ own output instead of adding to it:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stowage import schemas
 
@@ -63,28 +66,78 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise error
 
 
+def _files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order, on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+class PublishedBatches:
+    """Appends micro-batches to a table's folder that other jobs append to as well.
+
+    A batch is first written beside the table, whole. Its files are then moved into the
+    table, each once: a replay after a failure finds the written batch and moves only what
+    is left of it. No log stays in the table's folder, so readers see every job's files.
+    """
+
+    def __init__(self, staging: str, table_location: str, fmt: str):
+        self.staging, self.table_location, self.fmt = staging.rstrip("/"), table_location.rstrip("/"), fmt
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        attempts = f"{self.staging}/{batch_id:012d}-*"
+        if not _files(spark, f"{attempts}/_SUCCESS"):
+            batch.write.format(self.fmt).save(attempts[:-1] + uuid.uuid4().hex[:12])
+        written = _files(spark, f"{attempts}/_SUCCESS")[0].rsplit("/", 1)[0]
+        for file in _files(spark, f"{written}/part-*"):
+            source = spark._jvm.org.apache.hadoop.fs.Path(file)
+            target = spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_location}/{file.rsplit('/', 1)[1]}")
+            if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
+                raise OSError(f"could not move {file} into {self.table_location}")
+
+
 class KeyedUpdates:
-    """An idempotent upsert sink for update-mode streaming aggregates."""
+    """An idempotent upsert sink for update-mode streaming aggregates.
+
+    Every ``fold_every`` batches, the rows that are current by then are written as a base,
+    and readers start from the latest base, so they never read more than that many batches.
+    """
 
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
+    def __init__(self, path: str, keys: Sequence[str], fold_every: int = 20):
+        self.path, self.keys, self.fold_every = path.rstrip("/"), list(keys), fold_every
+        self.schema: StructType | None = None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{self.path}/batch-{batch_id:012d}")
+        if (batch_id + 1) % self.fold_every == 0:
+            base = self._latest(batch.sparkSession)
+            base.write.mode("overwrite").parquet(f"{self.path}/base-{batch_id:012d}")
+
+    def folders(self, spark: SparkSession) -> list[str]:
+        """The latest complete base, if there is one, and the batches since."""
+        names = {kind: [f.rsplit("/", 2)[1] for f in _files(spark, f"{self.path}/{kind}-*/_SUCCESS")] for kind in ("base", "batch")}
+        base = names["base"][-1:]
+        since = base[0].split("-")[1] if base else ""
+        return [f"{self.path}/{name}" for name in base + [n for n in names["batch"] if n.split("-")[1] > since]]
+
+    def _latest(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.parquet(*self.folders(spark))
+        whole = F.struct(*rows.columns)
+        return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in self.keys]).agg(F.max_by(whole, "batch").alias("_row")).select("_row.*")
 
     def current(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        """The latest row for each key over all committed batches."""
-        rows = spark.read.parquet(self.path)
-        rest = [c for c in columns if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), F.col("batch")).alias("_row"))
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*columns)
+        """The latest row for each key over all committed batches; none before the first."""
+        if not self.folders(spark):
+            return spark.createDataFrame([], self.schema).select(*columns)
+        return self._latest(spark).select(*columns)
 
 
 def start_keyed_updates(
     aggregated: DataFrame, sink: KeyedUpdates, checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
     prefer_disk_backed_state(aggregated.sparkSession)
+    sink.schema = aggregated.schema
     writer = aggregated.writeStream.outputMode("update").foreachBatch(sink.write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")

@@ -18,7 +18,9 @@ from stowage.session import new_run_dir
 from stowage.sinks.warehouse import Warehouse
 from stowage.streaming.common import (
     KeyedUpdates,
+    PublishedBatches,
     run_to_completion,
+    start_batches,
     start_file_append,
     start_keyed_updates,
     table_stream,
@@ -87,16 +89,17 @@ def device_status_stream_load(
 ) -> DataFrame:
     """Append the status log to ``telecom_device_status_log_<cluster>`` as files arrive.
 
-    The target's folder is written by Spark's file sink, so each source row lands exactly
-    once however often the job stops and restarts with the same checkpoint.
+    Each source row lands exactly once, however often the job stops and restarts with the
+    same checkpoint, and batch loads may append to the same table.
     """
     warehouse = warehouse or Warehouse.fresh(spark, "device_status_stream_load")
     name = warehouse.create(DEVICE_STATUS_TARGET, cluster)
     checkpoint = checkpoint or f"{warehouse.location}/_checkpoints/{name}"
     rows = device_status_projection(table_stream(spark, source_dir, "device_status_log"))
-    run_to_completion(start_file_append(rows, warehouse.table_location(name), checkpoint, fmt="orc"))
+    sink = PublishedBatches(f"{checkpoint}-staged", warehouse.table_location(name), DEVICE_STATUS_TARGET.fmt)
+    run_to_completion(start_batches(rows, sink.write_batch, checkpoint))
     spark.catalog.refreshTable(f"{warehouse.database}.{name}")
-    return spark.read.schema(DEVICE_STATUS_TARGET.schema).orc(warehouse.table_location(name))
+    return warehouse.table(name)
 
 
 def device_status_stream_dedup(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

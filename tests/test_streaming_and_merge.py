@@ -97,6 +97,8 @@ def test_merge_updates_inserts_and_keeps(spark):
     target = spark.createDataFrame([("k1", "old"), ("k2", "keep"), (None, "null key")], "k string, v string")
     updates = spark.createDataFrame([("k1", "new"), ("k3", "b"), ("k3", "a"), ("k1", "new")], "k string, v string")
     once = merged(target, updates, ["k"])
+    nulls = spark.createDataFrame([(None, "again")], "k string, v string")
+    assert merged(merged(once, nulls, ["k"]), nulls, ["k"]).filter("k IS NULL").collect() == [(None, "again")]
     got = sorted(map(tuple, once.collect()), key=str)
     assert got == sorted([("k1", "new"), ("k2", "keep"), (None, "null key"), ("k3", "b")], key=str)
     twice = merged(once, updates, ["k"])
@@ -143,7 +145,7 @@ def test_merge_rewrites_only_buckets_with_changed_rows(spark, tmp_dir):
     assert merge_into(warehouse, name, spark.createDataFrame(rows, schema), ["k"]) == 8
 
     def snapshots():
-        return sorted(os.listdir(f"{warehouse.location}/_snapshots/{name}"))
+        return sorted(f.split("-")[0] for f in os.listdir(f"{warehouse.location}/_snapshots/{name}"))
 
     assert merge_into(warehouse, name, spark.createDataFrame(rows, schema), ["k"]) == 0
     assert snapshots() == ["000001"]
@@ -151,7 +153,9 @@ def test_merge_rewrites_only_buckets_with_changed_rows(spark, tmp_dir):
     update = spark.createDataFrame([("k5", -5, "changed"), ("new", 1, None)], schema)
     assert 1 <= merge_into(warehouse, name, update, ["k"]) <= 2
     assert snapshots() == ["000001", "000002"]
-    written = [f for f in os.listdir(f"{warehouse.location}/_snapshots/{name}/000002") if f.startswith("_key_bucket=")]
+    root = f"{warehouse.location}/_snapshots/{name}"
+    last = next(f for f in os.listdir(root) if f.startswith("000002"))
+    written = [f for f in os.listdir(f"{root}/{last}") if f.startswith("_key_bucket=")]
     assert 1 <= len(written) <= 2
     got = {r.k: (r.v, r.note) for r in keyed_rows(warehouse, name).collect()}
     want = {k: (v, n) for k, v, n in rows}
