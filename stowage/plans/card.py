@@ -147,6 +147,51 @@ def impossible_travel(card: DataFrame, max_kmh: float = MAX_TRAVEL_KMH) -> DataF
     return out.filter(F.col("speed_kmh") > max_kmh)
 
 
+def complete_distances(card: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``card`` with its missing distances filled in, one row for each row; given distances stay.
+
+    ``distancefromhome`` is measured from the account holder's home, ``distancefromprev``
+    from the account's latest strictly earlier instant with a valid time and position (the
+    nearest of its positions, if it has several). A distance stays null where one of its
+    ends is missing. Rows are reduced to the positions of each account and instant before
+    they are put in order, so repeated rows cost nothing there.
+    """
+    lat, lon = parse_decimal("latitude"), parse_decimal("longitude")
+    rows = card.select(*CARD_COLUMNS).withColumns(
+        {"_lat": F.when(coordinates_ok(), lat), "_lon": F.when(coordinates_ok(), lon)}
+    ).withColumn("_ms", F.when(F.col("_lat").isNotNull(), F.unix_millis(event_time())))
+    places = (
+        rows.filter(F.col("_ms").isNotNull())
+        .groupBy("accountnumber", "_ms")
+        .agg(F.array_sort(F.collect_set(F.struct("_lat", "_lon"))).alias("_places"))
+    )
+    before = with_previous(places, ["accountnumber"], ["_ms"], ["_places"], F.floor(F.col("_ms") / HOUR_MS)).select(
+        "accountnumber", "_ms", F.col("prev__places").alias("_before")
+    )
+    home_lat, home_lon = parse_decimal("homelatitude"), parse_decimal("homelongitude")
+    homes = (
+        accounts.filter(valid_latitude(home_lat) & valid_longitude(home_lon))
+        .groupBy("accountnumber")
+        .agg(F.min(F.struct(home_lat.alias("lat"), home_lon.alias("lon"))).alias("_home"))
+    )
+    from_home = haversine_km(F.col("_home.lat"), F.col("_home.lon"), F.col("_lat"), F.col("_lon"))
+    from_home = F.when(F.col("_home").isNotNull() & F.col("_lat").isNotNull(), from_home)
+    from_previous = F.array_min(
+        F.transform("_before", lambda p: haversine_km(p["_lat"], p["_lon"], F.col("_lat"), F.col("_lon")))
+    )
+    return (
+        rows.join(before, ["accountnumber", "_ms"], "left")
+        .join(homes, "accountnumber", "left")
+        .withColumns(
+            {
+                "distancefromhome": F.coalesce("distancefromhome", from_home),
+                "distancefromprev": F.coalesce("distancefromprev", from_previous),
+            }
+        )
+        .select(*CARD_COLUMNS)
+    )
+
+
 def amount_quantiles(card: DataFrame, accuracy: int = 10_000) -> DataFrame:
     rows = distinct_rows(card).filter(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
@@ -242,6 +287,11 @@ def card_impossible_travel(spark: SparkSession, source_dir: str) -> DataFrame:
     return impossible_travel(_card(spark, source_dir))
 
 
+def card_distance_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return complete_distances(src.read("card_transaction_history"), src.read("customer_account"))
+
+
 def card_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return amount_quantiles(_card(spark, source_dir))
 
@@ -349,6 +399,36 @@ WITH r AS (SELECT *, epoch_us({_TS}) // 1000 AS ms, CAST(latitude AS DOUBLE) AS
 SELECT *, distance_km / hours AS speed_kmh FROM d WHERE distance_km / hours > 900
 """
 
+CARD_DISTANCE_COMPLETION_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN {_COORDS_OK} THEN epoch_us({_TS}) // 1000 END AS ms,
+                  CASE WHEN {_COORDS_OK} THEN CAST(latitude AS DOUBLE) END AS lat,
+                  CASE WHEN {_COORDS_OK} THEN CAST(longitude AS DOUBLE) END AS lon
+           FROM card_transaction_history),
+     places AS (SELECT DISTINCT accountnumber, ms, lat, lon FROM r WHERE ms IS NOT NULL),
+     instants AS (SELECT accountnumber, ms, lag(ms) OVER (PARTITION BY accountnumber ORDER BY ms) AS earlier
+                  FROM (SELECT DISTINCT accountnumber, ms FROM places)),
+     near AS (SELECT c.accountnumber, c.ms, c.lat, c.lon,
+                     min(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(c.lat) - radians(p.lat)) / 2), 2)
+                       + cos(radians(p.lat)) * cos(radians(c.lat)) * pow(sin((radians(c.lon) - radians(p.lon)) / 2), 2)))))
+                       AS km
+              FROM places c JOIN instants i ON c.accountnumber = i.accountnumber AND c.ms = i.ms
+              JOIN places p ON p.accountnumber = i.accountnumber AND p.ms = i.earlier GROUP BY ALL),
+     homes AS (SELECT accountnumber, min((TRY_CAST(homelatitude AS DOUBLE), TRY_CAST(homelongitude AS DOUBLE))) AS h
+               FROM customer_account
+               WHERE regexp_full_match(homelatitude, {_DEC}) AND regexp_full_match(homelongitude, {_DEC})
+                 AND TRY_CAST(homelatitude AS DOUBLE) BETWEEN -90 AND 90
+                 AND TRY_CAST(homelongitude AS DOUBLE) BETWEEN -180 AND 180
+               GROUP BY 1)
+SELECT r.accountnumber, frauduent, merchantid, merchanttype, amount, currency, iscardpresent, latitude, longitude,
+       transactionid, transactiontimestamp,
+       coalesce(distancefromhome, CASE WHEN r.lat IS NOT NULL AND h IS NOT NULL THEN
+                2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(r.lat) - radians(h[1])) / 2), 2)
+                  + cos(radians(h[1])) * cos(radians(r.lat)) * pow(sin((radians(r.lon) - radians(h[2])) / 2), 2)))) END),
+       coalesce(distancefromprev, near.km), accounttype
+FROM r LEFT JOIN near ON near.accountnumber = r.accountnumber AND near.ms = r.ms AND near.lat = r.lat AND near.lon = r.lon
+LEFT JOIN homes ON homes.accountnumber = r.accountnumber
+"""
+
 CARD_ACCOUNT_ENRICHMENT_SQL = """
 SELECT t.transactionid, t.accountnumber, t.amount, t.accounttype, a.accounttype AS holder_accounttype,
        a.homestate, a.creditlimit

@@ -253,6 +253,20 @@ def warehouse_partition_read(spark: SparkSession, source_dir: str, cluster: str
     return read_retail_history(warehouse, cluster, ["CREDIT", "BUSINESS"], ["CA", "NY", "TX"])
 
 
+def read_all_clusters(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """The rows of every cluster's table of ``spec``, each with its ``cluster``.
+
+    The tables are found in the warehouse by their names, so a new cluster's rows appear
+    with its first load. Without such a table the result is empty.
+    """
+    prefix = f"{spec.base}_"
+    names = sorted(t.name for t in warehouse.spark.catalog.listTables(warehouse.database) if t.name.startswith(prefix))
+    out = warehouse.spark.createDataFrame([], spec.schema).select(F.lit("").alias("cluster"), "*")
+    for name in names:
+        out = out.unionByName(warehouse.table(name).select(F.lit(name[len(prefix) :]).alias("cluster"), "*"))
+    return out
+
+
 def customer_account_copy(spark: SparkSession, source_dir: str, cluster: str = DEFAULT_CLUSTER) -> DataFrame:
     """Copy customer accounts into a fresh warehouse and return the target's rows."""
     warehouse = Warehouse.fresh(spark, "customer_account_copy")
