@@ -1,9 +1,10 @@
 """Recognise licences in documents by the sentences they are written in.
 
 Each sentence is normalised to its lower-case words and looked up among the known
-licence sentences. The identifiers found, in text order, are then matched against
-ordered rules: a licence is present where the identifiers of its rule follow one
-another, with no more than ``MAX_GAP`` other sentences between two of them.
+licence sentences; semicolons and colons end a sentence too. The identifiers found, in
+text order, are then matched against ordered rules: a licence is present where the
+identifiers of its rule follow one another, with no more than ``MAX_GAP`` other sentences
+between two of them. What one rule has used is not open to the rules after it.
 """
 
 from __future__ import annotations
@@ -16,10 +17,19 @@ from pyspark.sql import functions as F
 from stowage.llm.common import documents, map_batches
 
 MAX_GAP = 3
+#: A known sentence of so many words may follow other words, such as a copyright line without a full stop.
+FREE_WORDS = 10
+
+_BY_FSF = "as published by the Free Software Foundation"
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+_OR_LATER = "either version {} of the License, or (at your option) any later version"
 
 #: Known sentences by identifier, as they stand in licence texts and notices.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
+    "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\")",
+    "apache-terms": "shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1"
+    " through 9 of this document",
     "apache-compliance": "you may not use this file except in compliance with the License",
     "mit-notice": "Released under the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
@@ -29,9 +39,24 @@ SENTENCES = {
     "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or"
     " substantial portions of the Software",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-    " General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-    " option) any later version",
+    "gpl-free": f"{_GNU.format('General')} {_BY_FSF}, {_OR_LATER.format(3)}",
+    "gpl2-free": f"{_GNU.format('General')} {_BY_FSF}, {_OR_LATER.format(2)}",
+    "gpl2-only": f"{_GNU.format('General')} version 2 {_BY_FSF}",
+    "gpl3-only": f"{_GNU.format('General')} version 3 {_BY_FSF}",
+    "gpl-terms": f"{_GNU.format('General')} {_BY_FSF}",
+    "lgpl-terms": f"{_GNU.format('Lesser General')} {_BY_FSF}",
+    "lgpl-library-terms": f"{_GNU.format('Library General')} {_BY_FSF}",
+    "lgpl21-free": f"{_GNU.format('Lesser General')} {_BY_FSF}, {_OR_LATER.format('2.1')}",
+    "lgpl3-free": f"{_GNU.format('Lesser General')} {_BY_FSF}, {_OR_LATER.format(3)}",
+    "lgpl3-text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3"
+    " of the GNU General Public License, supplemented by the additional permissions listed below",
+    "agpl3-free": f"{_GNU.format('Affero General')} {_BY_FSF}, {_OR_LATER.format(3)}",
+    "version-2": "version 2 of the License",
+    "version-2.1": "version 2.1 of the License",
+    "version-3": "version 3 of the License",
+    "version-2-or-later": _OR_LATER.format(2),
+    "version-2.1-or-later": _OR_LATER.format("2.1"),
+    "version-3-or-later": _OR_LATER.format(3),
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without"
     " even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
@@ -40,19 +65,75 @@ SENTENCES = {
     " following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and"
     " the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-names": "used to endorse or promote products derived from this software without specific prior written permission",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+    " hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is"
+    " hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "mpl11-notice": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
     "cc-by-nc4-notice": "Licensed under CC BY-NC 4.0",
     "cc-by4-notice": "Licensed under CC BY 4.0",
     "cc-by-sa4-notice": "Licensed under CC BY-SA 4.0",
     "reserved": "All rights reserved",
 }
 
+#: How short notices begin, and the names by which they call a licence.
+OPENINGS = [
+    "Licensed under", "Released under", "Distributed under", "This work is licensed under",
+    "This project is licensed under", "This software is licensed under",
+]
+NAMES = {
+    "apache-notice": ["the Apache License, Version 2.0", "the Apache License 2.0"],
+    "mit-notice": ["the MIT License"],
+    "gpl2-notice": ["the GNU General Public License, version 2"],
+    "gpl3-notice": ["the GNU General Public License, version 3"],
+    "lgpl21-notice": ["the GNU Lesser General Public License, version 2.1"],
+    "lgpl3-notice": ["the GNU Lesser General Public License, version 3"],
+    "bsd2-notice": ["the BSD 2-Clause License"],
+    "bsd3-notice": ["the BSD 3-Clause License"],
+    "isc-notice": ["the ISC License"],
+    "mpl2-short-notice": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+}
+
 #: Ordered rules: the licence and the sentences that state it, one after another.
 RULES = [
+    ("Apache-2.0", ["apache-header"]),
     ("Apache-2.0", ["apache-notice"]),
+    ("Apache-2.0", ["apache-terms"]),
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-grant", "mit-condition"]),
+    ("AGPL-3.0", ["agpl3-free"]),
+    ("LGPL-3.0", ["lgpl3-notice"]),
+    ("LGPL-3.0", ["lgpl3-text"]),
+    ("LGPL-3.0", ["lgpl3-free"]),
+    ("LGPL-3.0", ["lgpl-terms", "version-3-or-later"]),
+    ("LGPL-3.0", ["lgpl-terms", "version-3"]),
+    ("LGPL-2.1", ["lgpl21-notice"]),
+    ("LGPL-2.1", ["lgpl21-free"]),
+    ("LGPL-2.1", ["lgpl-terms", "version-2.1-or-later"]),
+    ("LGPL-2.1", ["lgpl-terms", "version-2.1"]),
+    ("LGPL-2.0", ["lgpl-library-terms", "version-2-or-later"]),
+    ("LGPL-2.0", ["lgpl-library-terms", "version-2"]),
     ("GPL-3.0", ["gpl3-notice"]),
-    ("GPL-3.0", ["gpl-free", "gpl-warranty"]),
+    ("GPL-3.0", ["gpl3-only"]),
+    ("GPL-3.0", ["gpl-free"]),
+    ("GPL-3.0", ["gpl-terms", "version-3-or-later"]),
+    ("GPL-3.0", ["gpl-terms", "version-3"]),
+    ("GPL-2.0", ["gpl2-notice"]),
+    ("GPL-2.0", ["gpl2-only"]),
+    ("GPL-2.0", ["gpl2-free"]),
+    ("GPL-2.0", ["gpl-terms", "version-2-or-later"]),
+    ("GPL-2.0", ["gpl-terms", "version-2"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("MPL-2.0", ["mpl2-short-notice"]),
+    ("MPL-1.1", ["mpl11-notice"]),
+    ("ISC", ["isc-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("BSD-3-Clause", ["bsd3-notice"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-2-Clause", ["bsd2-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("CC-BY-NC-4.0", ["cc-by-nc4-notice"]),
     ("CC-BY-4.0", ["cc-by4-notice"]),
@@ -60,33 +141,47 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
-_END = re.compile(r"[.!?](?=\s|$)|:(?=\s*\n)|\n\s*\n")
+_END = re.compile(r"[.!?;:](?=\s|$)|\n\s*\n")
 _NOT_WORD = re.compile(r"[^0-9a-z]+")
+_WORD = re.compile(r"[A-Za-z]")
 
 
 def normalise(sentence: str) -> str:
     return _NOT_WORD.sub(" ", sentence.lower()).strip()
 
 
-_BY_TEXT = {normalise(text): name for name, text in SENTENCES.items()}
+_BY_TEXT = {normalise(f"{opening} {name}"): known for known, names in NAMES.items() for name in names for opening in OPENINGS}
+_BY_TEXT |= {normalise(text): name for name, text in SENTENCES.items()}
 _LONGEST = max(map(len, SENTENCES.values())) * 2
+_TAIL = min(map(len, _BY_TEXT))
+#: Known sentences by their last characters, the longest first.
+_BY_TAIL: dict[str, list[str]] = {}
+for _text in sorted(_BY_TEXT, key=len, reverse=True):
+    _BY_TAIL.setdefault(_text[-_TAIL:], []).append(_text)
 
 
 def _known(sentence: str) -> str | None:
-    """The identifier of a sentence, or of one that starts on a later line of an unfinished one."""
-    start = 0
-    while True:
-        if len(sentence) - start <= _LONGEST and (name := _BY_TEXT.get(normalise(sentence[start:]))):
-            return name
-        start = sentence.find("\n", start) + 1
-        if not start:
-            return None
+    """The identifier of a sentence, of one that starts on a later line, or of a long one after other words."""
+    normal = normalise(sentence[-_LONGEST:])
+    for text in _BY_TAIL.get(normal[-_TAIL:], ()):
+        if not normal.endswith(text):
+            continue
+        before = normal[: -len(text)]
+        if (not before and len(sentence) <= _LONGEST) or (before.endswith(" ") and text.count(" ") >= FREE_WORDS - 1):
+            return _BY_TEXT[text]
+        start = sentence.find("\n", max(0, len(sentence) - _LONGEST)) + 1
+        while start:
+            if normalise(sentence[start:]) == text:
+                return _BY_TEXT[text]
+            start = sentence.find("\n", start) + 1
+    return None
 
 
 def sentence_ids(text: str) -> list[tuple[int, str]]:
     """``(sentence number, identifier)`` of the known sentences of a text, in order."""
     found = []
-    for number, sentence in enumerate(_END.split(text)):
+    # Empty parts and the numbers of a list are no sentences.
+    for number, sentence in enumerate(filter(_WORD.search, _END.split(text))):
         if name := _known(sentence):
             found.append((number, name))
     return found
@@ -95,17 +190,24 @@ def sentence_ids(text: str) -> list[tuple[int, str]]:
 def match_rules(ids: list[tuple[int, str]]) -> list[str]:
     """The licences whose rules the identifiers fulfil, sorted, each once."""
     licences = set()
+    names, used = {name for _, name in ids}, [False] * len(ids)
     for licence, rule in RULES:
-        for start, (number, name) in enumerate(ids):
-            step, last = (1, number) if name == rule[0] else (0, number)
-            for later, other in ids[start + 1 :] if step else []:
-                if step == len(rule) or later - last > MAX_GAP + 1:
+        if not names.issuperset(rule):
+            continue
+        for start, (last, name) in enumerate(ids):
+            if name != rule[0] or used[start]:
+                continue
+            chain = [start]
+            for k in range(start + 1, len(ids)):
+                if len(chain) == len(rule) or ids[k][0] - last > MAX_GAP + 1:
                     break
-                if other == rule[step]:
-                    step, last = step + 1, later
-            if step == len(rule):
+                if ids[k][1] == rule[len(chain)] and not used[k]:
+                    chain.append(k)
+                    last = ids[k][0]
+            if len(chain) == len(rule):
                 licences.add(licence)
-                break
+                for k in chain:
+                    used[k] = True
     return sorted(licences)
 
 

@@ -141,6 +141,73 @@ def test_licences(texts):
     assert got == {0: ["Apache-2.0"], 1: ["MIT"], 2: [], 3: ["GPL-3.0", "all-rights-reserved"]}
 
 
+APACHE_HEADER = """Copyright 2020 Someone
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_2_TEXT = """Copyright (c) 2020, Someone
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3_TEXT = BSD_2_TEXT + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GNU_HEADER = """This {0} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {1} Public
+License as published by the Free Software Foundation; either
+version {2} of the License, or (at your option) any later version.
+"""
+ISC_TEXT = """Copyright (c) 2020 Someone
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
+
+@pytest.mark.parametrize(("licence", "text"), [
+    ("Apache-2.0", APACHE_HEADER), ("MIT", MIT_TEXT), ("MIT", "Licensed under the MIT License."), ("BSD-2-Clause", BSD_2_TEXT),
+    ("BSD-3-Clause", BSD_3_TEXT), ("GPL-2.0", GNU_HEADER.format("program", "General", "2")),
+    ("LGPL-2.1", GNU_HEADER.format("library", "Lesser General", "2.1")), ("ISC", ISC_TEXT), ("MPL-2.0", MPL_HEADER),
+])
+def test_licence_texts_wrapped_and_on_one_line(licence, text):
+    commented = "".join(f" * {line}\n" for line in text.splitlines())
+    for form in (text, " ".join(text.split()), commented):
+        assert licenses.match_rules(licenses.sentence_ids(form)) == [licence], form
+
+
 def test_packing_is_gapless_and_keeps_every_token(spark, sf):
     import os
     import zlib
