@@ -80,11 +80,10 @@ DIGIT_WORDS = {
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 _NUMBER = "|".join(DIGIT_WORDS)
-_FOREIGN = re.compile("[­Ͱ-\U0010ffff]")
-_CUE = re.compile(rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]|\s(?:dot\s|[Dd][Oo][Tt]\s)|[ -](?:{_NUMBER})[ -](?:{_NUMBER})\b", re.I)
-_DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+"
+# White space is tried from its start only, so a long run of it costs no more than its length.
+_DOT = r"(?:(?<!\s)\s+)?[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<!\s)\s+dot\s+"
 _DISGUISE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:{_DOT})))"
+    rf"(?P<at>(?:(?<!\s)\s+)?[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<!\s)\s+at\s+(?=[a-z0-9-]+(?:{_DOT})))"
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<plus>\bplus\s+(?=(?:{_NUMBER}|[0-9])))"
     rf"|\b(?P<digit>{_NUMBER})\b(?:[\s,-]{{1,3}}(?=(?:{_NUMBER})\b))?",
@@ -102,6 +101,17 @@ def _plain_character(character: str) -> str:
     return plain if len(plain) == 1 and plain.isascii() else character
 
 
+#: Characters that may stand for others; the accented Latin letters left out stand for themselves.
+_FOREIGN = re.compile(
+    "[" + "".join(c for c in map(chr, range(0xAD, 0x370)) if _plain_character(c) != c) + "\u0370-\U0010ffff]"
+)
+
+
+def _written_out(match: re.Match) -> str:
+    """What a disguise stands for."""
+    return {"at": "@", "dot": ".", "plus": "+"}.get(match.lastgroup) or DIGIT_WORDS[match["digit"].lower()]
+
+
 def undisguise(text: str) -> tuple[str, list[int], list[int], list[bool]]:
     """A normalised text and, for each of its characters, source start, source end and whether it was rewritten."""
     letters: list[str] = []
@@ -127,9 +137,8 @@ def undisguise(text: str) -> tuple[str, list[int], list[int], list[bool]]:
     for match in _DISGUISE.finditer(flat):
         copy(done, match.start())
         kind = match.lastgroup
-        written = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or DIGIT_WORDS[match["digit"].lower()]
         last = match.end("digit") if kind == "digit" else match.end()
-        out.append(written)
+        out.append(_written_out(match))
         starts.append(where[match.start()])
         ends.append(where[last - 1] + 1)
         changed.append(True)
@@ -140,8 +149,11 @@ def undisguise(text: str) -> tuple[str, list[int], list[int], list[bool]]:
 
 def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
     """Spans that only show once disguises are rewritten and that touch none of the ``plain`` ones."""
-    if not (_CUE.search(text) or (not text.isascii() and _FOREIGN.search(text))):
-        return {kind: [] for kind in KINDS}
+    if text.isascii() or not _FOREIGN.search(text):
+        # The normalised text without its positions, which most texts don't need.
+        normal, rewritten = _DISGUISE.subn(_written_out, text)
+        if not rewritten or not any(plain_spans(normal).values()):
+            return {kind: [] for kind in KINDS}
     normal, starts, ends, changed = undisguise(text)
     taken = sorted(span for spans in plain.values() for span in spans)
     found: dict[str, list[Span]] = {}

@@ -129,6 +129,26 @@ def test_personal_data_plain_and_disguised():
     assert not any(personal_data.disguised_spans(calm, personal_data.plain_spans(calm)).values())
 
 
+@pytest.mark.parametrize("disguised", [
+    # Invented contact data.
+    "+four, nine, one, five, one, two, three, four, five, six, seven",
+    "+49 151 five 234567",
+    "jane  [  at  ]  mail.example.com",
+    "jane@mail [\ndot\n] example",
+    "+49 151 ²345678",
+])
+def test_unrelated_characters_change_no_personal_data(disguised):
+    found = []
+    for text in (f"Write to: {disguised} ; it's new", f"Write to: {disguised} ; it’s new"):
+        found.append(personal_data.disguised_spans(text, personal_data.plain_spans(text)))
+    assert found[0] == found[1] and any(found[0].values())
+
+
+def test_long_white_space_is_read_once():
+    text = "one" + " " * 300_000 + "two"
+    assert not any(personal_data.disguised_spans(text, personal_data.plain_spans(text)).values())
+
+
 def test_licences(texts):
     mit = licenses.SENTENCES
     values = [
