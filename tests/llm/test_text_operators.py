@@ -62,7 +62,9 @@ def _shingles(text):
     return {tuple(words[i : i + k]) for i in range(len(words) - k + 1)} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(texts):
+@pytest.mark.parametrize("block", [shingle_join.BLOCK, 3])
+def test_near_duplicates_equal_brute_force(texts, monkeypatch, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     rng = random.Random(5)
     values = []
     for size in [3, 6, 9, 20, 40, 90, 300, 1100]:
@@ -86,6 +88,12 @@ def test_near_duplicates_equal_brute_force(texts):
     assert got == {k: (len(sets[k]), label[k]) for k in range(len(sets))}
 
 
+def test_large_groups_are_divided(spark):
+    members = spark.range(10_000).selectExpr("id % 2 * (id % 5000) AS group_id", "id")
+    sizes = shingle_join._in_blocks(members).groupBy("group_id", "block").count()
+    assert sizes.agg({"count": "max"}).first()[0] < 1.3 * shingle_join.BLOCK
+
+
 def test_repeated_windows():
     def brute(words):
         windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
