@@ -3,8 +3,9 @@
 Benchmark items are cut into short passages and weighted by TF-IDF, with document
 frequencies counted over the whole corpus. A randomised singular value decomposition,
 computed by Spark over these passages, gives the latent space to search in. Every
-document is then read in overlapping windows; one that shares enough weight with the
-benchmark's vocabulary is projected and compared with all passages by cosine. Candidates
+document is then read in overlapping windows; one that holds enough of the benchmark's
+vocabulary to be like its lightest passage is projected and compared with all passages by
+cosine, whatever other words stand around. Candidates
 are checked on the words themselves: the longest common subsequence of item and
 document, and, where that leaves doubt, whether the item's answer (its end) is there too.
 """
@@ -26,8 +27,11 @@ TERMS = 1 << 18
 RANK = 256
 PASSAGE, STRIDE = 24, 12
 MIN_COSINE = 0.65
-#: A window is projected if this share of its weight lies in terms of the benchmark.
-MIN_SHARED_WEIGHT = 0.4
+#: A window is projected if its benchmark terms have this share of the lightest passage's weight. One of
+#: the windows over a copied passage has half of it, and a lighter one can't reach ``MIN_COSINE``.
+MIN_SHARED_WEIGHT = MIN_COSINE**2
+#: Windows projected at a time; so few stay in the processor's cache.
+WINDOWS = 50
 #: Common subsequence, as a share of the item, that proves a copy by itself or with the answer.
 SURE, LIKELY, ANSWER_WORDS = 0.8, 0.6, 6
 #: Items searched for in one pass over the corpus; more of them take further passes.
@@ -129,6 +133,7 @@ class PassageIndex:
     idf: np.ndarray
     row_of_term: np.ndarray
     basis: np.ndarray
+    lightest: float
 
     def candidates(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(text, item, first word)`` of windows whose projection is close to a passage of the item."""
@@ -138,15 +143,22 @@ class PassageIndex:
         within = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
         starts = bounds[text] + within * STRIDE
         ends = np.minimum(starts + PASSAGE, bounds[text + 1])
-        weight, row = self.idf[terms] ** 2, self.row_of_term[terms]
-        total, shared = (np.append(0, np.cumsum(w, dtype=np.float64)) for w in (weight, np.where(row >= 0, weight, 0)))
-        close = np.flatnonzero(shared[ends] - shared[starts] >= MIN_SHARED_WEIGHT * (total[ends] - total[starts]))
-        for k in close.tolist():
-            span = slice(starts[k], ends[k])
-            known = row[span] >= 0
-            vector = self.idf[terms[span][known]] @ self.basis[row[span][known]]
-            near = np.flatnonzero(self.latent @ vector >= MIN_COSINE * max(np.linalg.norm(vector), 1e-9))
-            for item in np.unique(self.owner[near]).tolist():
+        row = self.row_of_term[terms]
+        known = np.flatnonzero(row >= 0)
+        row, weight = row[known], self.idf[terms[known]]
+        first, last = np.searchsorted(known, starts), np.searchsorted(known, ends)
+        total = np.append(0, np.cumsum(weight**2, dtype=np.float64))
+        close = np.flatnonzero((last > first) & (total[last] - total[first] >= MIN_SHARED_WEIGHT * self.lightest))
+        for a in range(0, len(close), WINDOWS):
+            own = close[a : a + WINDOWS]
+            # Each window's known words, filled up to a common number with words of no weight.
+            place = first[own, None] + np.arange(PASSAGE)
+            inside = place < last[own, None]
+            place = np.where(inside, place, 0)
+            vectors = np.matmul((weight[place] * inside)[:, None, :], self.basis[row[place]])[:, 0]
+            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+            window, passage = np.nonzero(vectors @ self.latent.T >= MIN_COSINE)
+            for k, item in np.unique(np.stack([own[window], self.owner[passage]], 1), axis=0).tolist():
                 yield int(text[k]), item, int(starts[k] - bounds[text[k]])
 
     def matches(self, texts: list[str | None]) -> dict[tuple[int, int], float]:
@@ -194,14 +206,17 @@ def build_index(items: DataFrame, frequencies: np.ndarray, n_documents: int) ->
     rows = [row for row in items.select("item_id", "text").collect() if terms_of(row["text"])]
     row_of_term = np.full(TERMS, -1, np.int32)
     row_of_term[used] = np.arange(len(used))
-    owner, latent = [], []
+    owner, latent, weights = [], [], []
     for k, row in enumerate(rows):
         for terms in _passages([row["item_id"]], [row["text"]])["terms"]:
             vector = idf[terms] @ basis[row_of_term[terms]]
             owner.append(k)
+            weights.append(float((idf[terms] ** 2).sum()))
             latent.append(vector / max(np.linalg.norm(vector), 1e-9))
     texts = [terms_of(row["text"]) for row in rows]
-    return PassageIndex([row["item_id"] for row in rows], texts, np.array(owner), np.array(latent, np.float32), idf, row_of_term, basis)
+    return PassageIndex(
+        [row["item_id"] for row in rows], texts, np.array(owner), np.array(latent, np.float32), idf, row_of_term, basis, min(weights)
+    )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -281,3 +281,13 @@ def test_leaks_are_found_reworded_too(spark, sf):
     assert len({d for d, _ in got if d < 10_000}) <= len({d for d, _ in exact}) + 3
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_between_rare_words_are_found(spark, texts):
+    common = [f"common{k}" for k in range(40)]
+    rng = random.Random(4)
+    items = [(k, " ".join(rng.sample(common, 15))) for k in range(5)]
+    docs = [" ".join(rng.sample(common, 30)) for _ in range(300)]
+    docs += [" ".join([f"rare{n}x{k}" for k in range(n + 12)] + [items[0][1]] + [f"rare{n}y{k}" for k in range(30)]) for n in range(12)]
+    found = decontamination.find_leaks(texts(docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id for r in found.filter("item_id = 0 AND similarity = 1").collect()} >= set(range(300, 312))
