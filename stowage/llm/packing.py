@@ -15,6 +15,7 @@ import json
 import os
 import zlib
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -88,15 +89,25 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENC
 def fill(largest: int, lengths: list[int], counts: dict[int, int], capacity: int, max_nodes: int = 400) -> list[int]:
     """The pieces of one sequence around ``largest``: the least waste found, longest first.
 
-    ``lengths`` are those left, ascending; ``counts`` how many there are of each. The
-    first branch followed is the best fit; a branch ends when it can't waste less than
+    ``lengths`` are those left, ascending; ``counts`` how many there are of each. First
+    comes the whole best-fit filling. The search then takes back its last pieces, one
+    more at a time, to fill their room better; a branch ends when it can't waste less than
     the best so far, and the search after ``max_nodes`` steps.
     """
-    best: list[int] = []
-    best_room = capacity - largest
     left = counts.copy()
     left[largest] -= 1
     nodes = 0
+    filled: list[int] = []
+    room = capacity - largest
+    k = len(lengths)
+    while k := bisect_right(lengths, room, hi=k):
+        k -= 1
+        size = lengths[k]
+        times = min(left[size], room // size)
+        filled += [size] * times
+        left[size] -= times
+        room -= size * times
+    best, best_room = filled.copy(), room
 
     def search(room: int, longest: int, chosen: list[int]) -> None:
         nonlocal best, best_room, nodes
@@ -118,7 +129,11 @@ def fill(largest: int, lengths: list[int], counts: dict[int, int], capacity: int
             chosen.pop()
             left[size] += 1
 
-    search(capacity - largest, largest, [])
+    while filled and best_room and nodes < max_nodes:
+        size = filled.pop()
+        left[size] += 1
+        room += size
+        search(room, size - 1, filled)
     return [largest, *best]
 
 
@@ -129,7 +144,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int
     plan = []
     while lengths:
         chosen = fill(lengths[-1], lengths, left, capacity)
-        uses = {size: chosen.count(size) for size in chosen}
+        uses = Counter(chosen)
         times = min(left[size] // n for size, n in uses.items())
         plan.append((chosen, times))
         for size, n in uses.items():

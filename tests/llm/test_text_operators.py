@@ -262,6 +262,13 @@ def test_packing_is_gapless_and_keeps_every_token(spark, sf):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
 
 
+def test_short_pieces_fill_whole_sequences():
+    assert sum(times for _, times in packing.plan_sequences({1: 10_000}, 2048)) == 5
+    plan = packing.plan_sequences({1: 3000, 3: 2000, 2000: 1}, 2048)
+    assert sum(times for _, times in plan) == -(-11_000 // 2048)
+    assert sum(len(chosen) * times for chosen, times in plan) == 5001
+
+
 def test_leaks_are_found_reworded_too(spark, sf):
     documents = spark.read.parquet(f"{sf('sf0.01')}/documents.parquet").select("doc_id", "text")
     benchmark = spark.read.parquet(f"{sf('sf0.01')}/benchmark.parquet")
