@@ -33,10 +33,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document, with the smallest id, of each group of near duplicates."""
-    groups = shingle_join.near_duplicate_components(docs)
+    """One document, with the smallest id, of each group of near duplicates; those without an id are all kept."""
+    unnamed = docs.filter(F.col("doc_id").isNull())
+    groups = shingle_join.near_duplicate_components(docs.filter(F.col("doc_id").isNotNull()))
     first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]).unionByName(unnamed)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -67,3 +67,10 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf, table):
         assert kept.columns == docs.columns and 0.5 * before < kept.count() <= before, name
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, sf(table))
     assert packed.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
+
+
+def test_near_duplicates_keep_documents_without_an_id(spark):
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "a text of its own"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[2:]], key=str)
