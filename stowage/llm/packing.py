@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -36,26 +37,48 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SPLIT = (
     r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 )
+#: White space characters in a row from which on that split may fail.
+_LONG_SPACE = 100_000
 
 
-def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its token ids, for a byte-level tokenizer given as JSON.
+def byte_tokens(definition: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of a byte-level tokenizer given as JSON: by their bytes, and the special ones by their text.
 
-    The ids are those of the ``tokenizers`` library without added special tokens; the
-    merges run in ``tiktoken``, which needs a fifth of the time. In such a vocabulary
-    each printable Latin-1 byte stands for itself and the others for characters from
-    256 on, in order.
+    In such a vocabulary each printable Latin-1 byte stands for itself and the others for
+    characters from 256 on, in order.
     """
-    import tiktoken
-
     loaded = json.loads(definition)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
     special = {token["content"]: token["id"] for token in loaded["added_tokens"]}
-    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in loaded["model"]["vocab"].items() if t not in special}
+    tokens = {bytes(map(byte_of.__getitem__, t)): i for t, i in loaded["model"]["vocab"].items() if t not in special}
+    return tokens, special
+
+
+def text_encoder(definition: str, special_tokens: bool = True) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, for a byte-level tokenizer given as JSON.
+
+    The ids are those of the ``tokenizers`` library without added special tokens; the
+    merges run in ``tiktoken``, which needs a fifth of the time. It can't split very long
+    white space; ``tokenizers`` encodes texts that have such. Without
+    ``special_tokens`` their strings are text like any other.
+    """
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    ranks, special = byte_tokens(definition)
     encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    options = {"allowed_special": "all"} if special_tokens else {"disallowed_special": ()}
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) > _LONG_SPACE and re.search(r"\s{%d}" % _LONG_SPACE, text):
+            tokenizer = Tokenizer.from_str(definition)
+            tokenizer.encode_special_tokens = not special_tokens
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return encoding.encode_to_numpy(text, **options)
+
+    return encode
 
 
 def cut(n_tokens: int, length: int) -> list[tuple[int, int]]:
