@@ -52,6 +52,29 @@ _TYPES = {
 }
 
 
+def pack(values: np.ndarray) -> bytes:
+    """``values`` compressed, their first bytes together, then their second ones and so on.
+
+    The higher bytes of counts, of places and of the steps between sorted hashes are mostly zero.
+    """
+    first_to_last = np.ascontiguousarray(values.view("u1").reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(first_to_last.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: str) -> np.ndarray:
+    n, size = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    found = np.frombuffer(pa.decompress(packed[8:], n * size, "zstd"), "u1")
+    return np.ascontiguousarray(found.reshape(size, n).T).view(kind).reshape(n)
+
+
+def pack_sorted(hashes: np.ndarray) -> bytes:
+    return pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, "u8"), dtype=np.uint64)
+
+
 def _rows(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     """``rows`` as Arrow data with the columns of ``schema``."""
     fields = [field.split() for field in schema.split(", ")]
@@ -78,7 +101,7 @@ def blocks(docs: DataFrame, fold: Column, block_tokens: int) -> DataFrame:
             ends = np.cumsum([*map(len, hashes)])
             made += 1
             name = (TaskContext.get().partitionId() << 32) + made
-            return _rows(_BLOCK, [(name, fold, keys, ends.tobytes(), words.tobytes(), tokens.astype("u4").tobytes(), len(tokens))])
+            return _rows(_BLOCK, [(name, fold, keys, pack(ends), pack_sorted(words), pack(tokens.astype("u4")), len(tokens))])
 
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -101,9 +124,9 @@ class Block:
 
     def __init__(self, row: dict, order: int) -> None:
         self.doc_id, self.fold, self.name = row["doc_id"], row["fold"], row["block"]
-        self.ends = np.frombuffer(row["ends"], "i8")
+        self.ends = unpack(row["ends"], "i8")
         self.starts = np.append(0, self.ends[:-1])
-        words, tokens = np.frombuffer(row["words"], "u8"), np.frombuffer(row["tokens"], "u4")
+        words, tokens = unpack_sorted(row["words"]), unpack(row["tokens"], "u4")
         #: For each length: the sorted hashes of the distinct sequences, and each token's place in them.
         self.sequences = [(words, tokens)]
         hashes = words[tokens]
@@ -125,7 +148,7 @@ class Block:
         """For each length: how often each token's sequence and its context occur."""
         context = np.full(self.ends[-1], n_tokens)
         for n, (_, places) in enumerate(self.sequences, 1):
-            times = np.concatenate([np.frombuffer(c[which], "i8") for c in counts if c["n"] == n])[places]
+            times = np.concatenate([unpack(c[which], "i8") for c in counts if c["n"] == n])[places]
             yield times, context
             context = self.before(times, n_docs)
 
@@ -146,26 +169,28 @@ def sequence_counts(made: DataFrame, order: int, slices: int) -> DataFrame:
                     times = np.bincount(places, minlength=len(hashes)).astype("u4")
                     bounds = [0, *np.searchsorted(hashes, edges), len(hashes)]
                     yield _rows(_SLICE, [
-                        (k, n, block.name, block.fold, hashes[first:last].tobytes(), times[first:last].tobytes())
+                        (k, n, block.name, block.fold, pack_sorted(hashes[first:last]), pack(times[first:last]))
                         for k, (first, last) in enumerate(zip(bounds, bounds[1:]))
                     ])
 
     def add(rows: pa.Table) -> pa.Table:
         sent = rows.to_pylist()
-        hashes = [np.frombuffer(row["hashes"], "u8") for row in sent]
+        hashes = [unpack_sorted(row["hashes"]) for row in sent]
         distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
         ends = np.cumsum([*map(len, hashes)])
         counted, held = np.zeros(len(distinct), "i8"), np.zeros(len(distinct), "i8")
         for row, last, size in zip(sent, ends, map(len, hashes)):
             if row["fold"] != OTHER:
                 # A block sends each sequence once, so no place repeats here.
-                (held if row["fold"] == HELD else counted)[places[last - size : last]] += np.frombuffer(row["times"], "u4")
+                (held if row["fold"] == HELD else counted)[places[last - size : last]] += unpack(row["times"], "u4")
         total = counted + held
         known = int(np.count_nonzero(total))
         answers = []
         for k, (row, last, size) in enumerate(zip(sent, ends, map(len, hashes))):
             own = places[last - size : last]
-            answers.append((row["block"], row["fold"], row["n"], row["slice"], counted[own].tobytes(), total[own].tobytes(), known if k == 0 else 0))
+            # Only held-out texts ask for the counts without them.
+            without_held = pack(counted[own]) if row["fold"] == HELD else None
+            answers.append((row["block"], row["fold"], row["n"], row["slice"], without_held, pack(total[own]), known if k == 0 else 0))
         return pa.Table.from_batches([_rows(_COUNTS, answers)])
 
     return made.mapInArrow(send, _SLICE).groupBy("slice", "n").applyInArrow(add, _COUNTS)
