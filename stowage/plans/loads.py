@@ -314,6 +314,26 @@ def bucketed_warehouse_tables(spark: SparkSession, source_dir: str, cluster: str
     )
 
 
+def join_stored_buckets(log: DataFrame, details: DataFrame) -> DataFrame:
+    """Each reading with its device's details, from tables bucketed alike by ``serialNumber``.
+
+    Equal serial numbers lie in buckets of the same number, so each task joins one bucket of
+    either table and no row is sent to another. The details of a bucket are held in memory
+    and the log streams past them, so neither side is sorted. Readings of unknown devices and
+    devices without readings drop.
+    """
+    return log.join(details.hint("shuffle_hash"), "serialNumber")
+
+
+def bucketed_status_details_join(spark: SparkSession, source_dir: str, cluster: str = DEFAULT_CLUSTER) -> DataFrame:
+    """Load the device tables in their declared buckets and join them bucket by bucket."""
+    warehouse = Warehouse.fresh(spark, "bucketed_status_details_join")
+    run_application(spark, "DeviceManager", cluster, SourceTables(spark, source_dir), warehouse, bucketed=True)
+    return join_stored_buckets(
+        warehouse.table(DEVICE_STATUS_TARGET.name(cluster)), warehouse.table(DEVICE_DETAILS_TARGET.name(cluster))
+    )
+
+
 def retail_item_join_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item-level retail history read from an export folder (see ``retail_item_join``)."""
     sources = SourceTables(spark, source_dir)
@@ -403,3 +423,9 @@ WAREHOUSE_PARTITION_READ_SQL = f"""
 SELECT * FROM ({RETAIL_ITEM_JOIN_SQL})
 WHERE accountType IN ('CREDIT', 'BUSINESS') AND shipToState IN ('CA', 'NY', 'TX')
 """
+
+BUCKETED_STATUS_DETAILS_JOIN_SQL = """
+SELECT l.serialNumber, status, state, internalTemp, signalStrength, timeStamp AS eventTimeStamp,
+       deviceModel, latitude, longitude, ipAddress, port
+FROM device_status_log l JOIN device_details d ON l.serialNumber = d.serialNumber
+"""

@@ -99,15 +99,19 @@ class Warehouse:
         inserted in the target's order and types. Duplicates are kept: appending twice
         writes every row twice.
         """
-        target = self.table(name)
-        info = self._layout(name)
-        ordered = align_columns(df, target.schema)
-        if info["partition_cols"] or info["bucket_col"]:
-            ordered = rebalance_for_write(ordered, info["partition_cols"], info["bucket_col"], info["num_buckets"])
         observation = Observation(f"append_{name}")
-        ordered.observe(observation, F.count(F.lit(1)).alias("rows")).write.insertInto(self.qualified(name))
+        counted = self.arranged(df, name).observe(observation, F.count(F.lit(1)).alias("rows"))
+        counted.write.insertInto(self.qualified(name))
         return int(observation.get["rows"])
 
+    def arranged(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` in the columns, types and distribution in which it is written to table ``name``."""
+        info = self._layout(name)
+        ordered = align_columns(df, self.table(name).schema)
+        if info["partition_cols"] or info["bucket_col"]:
+            return rebalance_for_write(ordered, info["partition_cols"], info["bucket_col"], info["num_buckets"])
+        return ordered
+
     def _layout(self, name: str) -> dict:
         columns = self.spark.catalog.listColumns(f"{self.database}.{name}")
         partition_cols = [c.name for c in columns if c.isPartition]

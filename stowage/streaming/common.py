@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stowage import schemas
+from stowage.sinks.warehouse import Warehouse
 
 
 def table_stream(
@@ -74,27 +75,36 @@ def _files(spark: SparkSession, pattern: str) -> list[str]:
 
 
 class PublishedBatches:
-    """Appends micro-batches to a table's folder that other jobs append to as well.
+    """Appends micro-batches to an unpartitioned warehouse table that other jobs append to as well.
 
-    A batch is first written beside the table, whole. Its files are then moved into the
-    table, each once: a replay after a failure finds the written batch and moves only what
-    is left of it. No log stays in the table's folder, so readers see every job's files.
+    A batch is first written beside the table, whole, into a table of the same layout, so
+    files of a bucketed table have their bucket in their name. The files are then moved into
+    the table, each once: a replay after a failure finds the written batch and moves only
+    what is left of it. No log stays in the table's folder, so readers see every job's files.
     """
 
-    def __init__(self, staging: str, table_location: str, fmt: str):
-        self.staging, self.table_location, self.fmt = staging.rstrip("/"), table_location.rstrip("/"), fmt
+    def __init__(self, staging: str, warehouse: Warehouse, name: str):
+        if warehouse.layout(name)["partition_cols"]:
+            raise ValueError(f"{name} is partitioned; batches can be published to unpartitioned tables only")
+        self.staging, self.warehouse, self.name = staging.rstrip("/"), warehouse, name
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         attempts = f"{self.staging}/{batch_id:012d}-*"
         if not _files(spark, f"{attempts}/_SUCCESS"):
-            batch.write.format(self.fmt).save(attempts[:-1] + uuid.uuid4().hex[:12])
+            staged = self.warehouse.qualified(f"{self.name}_batch_{batch_id}")
+            # The tables are external: dropping one that a failed attempt left keeps its files.
+            spark.sql(f"DROP TABLE IF EXISTS {staged}")
+            location = attempts[:-1] + uuid.uuid4().hex[:12]
+            spark.sql(f"CREATE TABLE {staged} LIKE {self.warehouse.qualified(self.name)} LOCATION '{location}'")
+            self.warehouse.arranged(batch, self.name).write.insertInto(staged)
+            spark.sql(f"DROP TABLE {staged}")
         written = _files(spark, f"{attempts}/_SUCCESS")[0].rsplit("/", 1)[0]
         for file in _files(spark, f"{written}/part-*"):
             source = spark._jvm.org.apache.hadoop.fs.Path(file)
-            target = spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_location}/{file.rsplit('/', 1)[1]}")
+            target = spark._jvm.org.apache.hadoop.fs.Path(f"{self.warehouse.table_location(self.name)}/{file.rsplit('/', 1)[1]}")
             if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
-                raise OSError(f"could not move {file} into {self.table_location}")
+                raise OSError(f"could not move {file} into {self.name}")
 
 
 class KeyedUpdates:

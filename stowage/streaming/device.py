@@ -96,7 +96,7 @@ def device_status_stream_load(
     name = warehouse.create(DEVICE_STATUS_TARGET, cluster)
     checkpoint = checkpoint or f"{warehouse.location}/_checkpoints/{name}"
     rows = device_status_projection(table_stream(spark, source_dir, "device_status_log"))
-    sink = PublishedBatches(f"{checkpoint}-staged", warehouse.table_location(name), DEVICE_STATUS_TARGET.fmt)
+    sink = PublishedBatches(f"{checkpoint}-staged", warehouse, name)
     run_to_completion(start_batches(rows, sink.write_batch, checkpoint))
     spark.catalog.refreshTable(f"{warehouse.database}.{name}")
     return warehouse.table(name)

@@ -56,3 +56,10 @@ def test_ordered_work_is_partitioned_by_key_and_slice(spark, sf):
 def test_null_keys_are_filtered_at_the_scan(spark, sf):
     text = _explained(loads.retail_item_join_job(spark, sf("sf0.001")))
     assert "IsNotNull(transactionId)" in text
+
+
+def test_stored_buckets_are_joined_where_they_are(spark, sf):
+    joined = loads.bucketed_status_details_join(spark, sf("sf0.001"))
+    joined.write.format("noop").mode("overwrite").save()
+    text = _explained(joined)
+    assert "ShuffledHashJoin" in text and "Exchange" not in text and "Sort" not in text

@@ -2,14 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from stowage.plans import card, device
+from stowage.plans import card, device, loads
 from stowage.sinks.merge import merged
 from stowage.sinks.warehouse import Warehouse
 from stowage.streaming import card as card_stream
 from stowage.streaming import device as device_stream
+from stowage.streaming.common import PublishedBatches
 
 
 def _split_into_files(spark, source, name, root, parts):
@@ -161,3 +163,29 @@ def test_merge_rewrites_only_buckets_with_changed_rows(spark, tmp_dir):
     want = {k: (v, n) for k, v, n in rows}
     want.update({"k5": (-5, "changed"), "new": (1, None)})
     assert got == want
+
+
+def test_streams_and_loads_share_a_bucketed_table(spark, sf, tmp_dir):
+    log = spark.read.parquet(f"{sf('sf0.001')}/device_status_log.parquet")
+    wh = Warehouse(spark, "w_stream_buckets", f"{tmp_dir}/wh")
+    name = wh.create(loads.DEVICE_STATUS_TARGET.with_buckets("serialNumber"), "c1")
+    projected = loads.device_status_projection(log)
+    wh.append(projected, name)
+    folder, staged = _split_into_files(spark, log, "device_status_log", tmp_dir, 2)
+    for k, part in enumerate(staged):
+        _publish(part, folder, k)
+        device_stream.device_status_stream_load(spark, tmp_dir, warehouse=wh)
+        wh.append(projected.limit(10), name)
+    stored = wh.table(name)
+    assert stored.count() == 2 * log.count() + 20
+    # Grouping and joining by the bucket column read the buckets as the file names state them.
+    counts = stored.groupBy("serialNumber").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert counts.agg(F.sum("count")).first()[0] == stored.count()
+    assert counts.count() == log.select("serialNumber").distinct().count()
+
+
+def test_streams_refuse_a_partitioned_table(spark, tmp_dir):
+    wh = Warehouse(spark, "w_stream_partitions", f"{tmp_dir}/wh")
+    with pytest.raises(ValueError, match="partitioned"):
+        PublishedBatches(f"{tmp_dir}/staged", wh, wh.create(loads.CARD_TARGET, "c1"))
