@@ -86,10 +86,10 @@ def merge_into(warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequen
     in_touched = F.col(KEY_BUCKET).isin(touched)
     rewritten = merged(target.filter(in_touched), chosen.filter(in_touched), keys)
     # A folder for each attempt: what a failed one left is never in the way.
-    location = f"{warehouse.location}/_snapshots/{name}/{version:06d}-{uuid.uuid4().hex[:8]}"
+    location = f"{warehouse.snapshots(name)}/{version:06d}-{uuid.uuid4().hex[:8]}"
     # Each bucket's rows go to one task (hot buckets split), so a bucket is a few files.
     rebalance_for_write(rewritten.select(*target.columns), [KEY_BUCKET], None, 0).write.mode("errorifexists").partitionBy(KEY_BUCKET).format(
-        _format_of(warehouse, name)
+        warehouse.format_of(name)
     ).save(location)
     existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
     def spec(b: int) -> str:
@@ -105,12 +105,6 @@ def merge_into(warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequen
     return len(touched)
 
 
-def _format_of(warehouse: Warehouse, name: str) -> str:
-    detail = warehouse.spark.sql(f"DESCRIBE TABLE EXTENDED {warehouse.qualified(name)}")
-    row = detail.filter(F.col("col_name") == "Provider").first()
-    return row["data_type"] if row else "orc"
-
-
 def keyed_dimension(
     warehouse: Warehouse,
     base: str,

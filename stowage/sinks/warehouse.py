@@ -72,6 +72,15 @@ class Warehouse:
     def table_location(self, table: str) -> str:
         return f"{self.location}/{table}"
 
+    def snapshots(self, table: str) -> str:
+        """The folder of the files that merges and compactions write for a table."""
+        return f"{self.location}/_snapshots/{table}"
+
+    def format_of(self, name: str) -> str:
+        """The file format of table ``name``, as the catalog records it."""
+        detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return detail.filter(F.col("col_name") == "Provider").first()["data_type"]
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(table, self.database)
 

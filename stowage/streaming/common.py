@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stowage import schemas
+from stowage.sinks.files import matching_files
 from stowage.sinks.warehouse import Warehouse
 
 
@@ -67,13 +68,6 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise error
 
 
-def _files(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths that match a glob pattern, in order, on whatever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
-
-
 class PublishedBatches:
     """Appends micro-batches to an unpartitioned warehouse table that other jobs append to as well.
 
@@ -91,7 +85,7 @@ class PublishedBatches:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         attempts = f"{self.staging}/{batch_id:012d}-*"
-        if not _files(spark, f"{attempts}/_SUCCESS"):
+        if not matching_files(spark, f"{attempts}/_SUCCESS"):
             staged = self.warehouse.qualified(f"{self.name}_batch_{batch_id}")
             # The tables are external: dropping one that a failed attempt left keeps its files.
             spark.sql(f"DROP TABLE IF EXISTS {staged}")
@@ -99,8 +93,8 @@ class PublishedBatches:
             spark.sql(f"CREATE TABLE {staged} LIKE {self.warehouse.qualified(self.name)} LOCATION '{location}'")
             self.warehouse.arranged(batch, self.name).write.insertInto(staged)
             spark.sql(f"DROP TABLE {staged}")
-        written = _files(spark, f"{attempts}/_SUCCESS")[0].rsplit("/", 1)[0]
-        for file in _files(spark, f"{written}/part-*"):
+        written = matching_files(spark, f"{attempts}/_SUCCESS")[0].rsplit("/", 1)[0]
+        for file in matching_files(spark, f"{written}/part-*"):
             source = spark._jvm.org.apache.hadoop.fs.Path(file)
             target = spark._jvm.org.apache.hadoop.fs.Path(f"{self.warehouse.table_location(self.name)}/{file.rsplit('/', 1)[1]}")
             if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
@@ -126,7 +120,7 @@ class KeyedUpdates:
 
     def folders(self, spark: SparkSession) -> list[str]:
         """The latest complete base, if there is one, and the batches since."""
-        names = {kind: [f.rsplit("/", 2)[1] for f in _files(spark, f"{self.path}/{kind}-*/_SUCCESS")] for kind in ("base", "batch")}
+        names = {kind: [f.rsplit("/", 2)[1] for f in matching_files(spark, f"{self.path}/{kind}-*/_SUCCESS")] for kind in ("base", "batch")}
         base = names["base"][-1:]
         since = base[0].split("-")[1] if base else ""
         return [f"{self.path}/{name}" for name in base + [n for n in names["batch"] if n.split("-")[1] > since]]
