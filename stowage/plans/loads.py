@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stowage import schemas
 from stowage.schemas import _schema
 from stowage.session import check_name, new_run_dir
+from stowage.sinks.atomic import AtomicLoad
 from stowage.sinks.warehouse import TableSpec, Warehouse, orc_export
 from stowage.sources.scan import SourceTables
 
@@ -182,6 +183,16 @@ def run_application(
     )
 
 
+def run_application_atomically(
+    spark: SparkSession, application: str, cluster: str, sources: SourceTables, warehouse: Warehouse
+) -> DataFrame:
+    """``run_application`` whose rows appear in all targets at once, when the last one is written."""
+    load = AtomicLoad(warehouse, f"{application}_{cluster}")
+    report = run_application(spark, application, cluster, sources, load)
+    load.commit()
+    return report
+
+
 def copy_customer_accounts(
     spark: SparkSession, cluster: str, sources: SourceTables, warehouse: Warehouse
 ) -> str:
