@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stowage.functions.columns import empty_to_null
 from stowage.plans.quality import expected_rows
@@ -46,19 +45,15 @@ def row_changes(due: DataFrame, stored: DataFrame) -> DataFrame:
     add) and ``n``. Copies of a row are dropped from its first files on.
     """
     columns = due.columns
-    both = due.withColumn(FILE, F.lit(None).cast("string")).unionByName(stored).groupBy(*columns, FILE).agg(F.count(F.lit(1)).alias("n"))
-    # One entry for each file that holds the row; the one without a file says how often it is due.
-    places = both.groupBy(*columns).agg(F.sort_array(F.collect_list(F.struct(FILE, "n"))).alias("places"))
-    due_n = F.when(F.get("places", 0)[FILE].isNull(), F.get("places", 0)["n"]).otherwise(0)
-    held = F.filter("places", lambda p: p[FILE].isNotNull())
-    counted = places.withColumns({"due": due_n, "held": held}).withColumn("n_held", F.aggregate("held", F.lit(0).cast("long"), lambda n, p: n + p["n"]))
-    surplus = F.col("n_held") - F.col("due")
-    # Copies in the files up to each one say how many of the surplus are left for it.
-    upto = F.transform("held", lambda p, k: F.aggregate(F.slice("held", 1, k + 1), F.lit(0).cast("long"), lambda n, q: n + q["n"]))
-    dropped = F.zip_with("held", upto, lambda p, n: F.struct(p[FILE].alias(FILE), F.least(p["n"], surplus - (n - p["n"])).alias("n")))
-    added = F.array(F.struct(F.lit(None).cast("string").alias(FILE), (-surplus).alias("n")))
-    change = F.explode(F.when(surplus > 0, dropped).when(surplus < 0, added))
-    return counted.select(*columns, change.alias("change")).select(*columns, f"change.{FILE}", "change.n").filter("n > 0")
+    rows = due.withColumn(FILE, F.lit(None).cast("string")).unionByName(stored)
+    counts = rows.groupBy(*columns, FILE).agg(F.count(F.lit(1)).alias("n"))
+    alike = Window.partitionBy(*columns)
+    held = F.when(F.col(FILE).isNotNull(), F.col("n")).otherwise(0)
+    in_files_before = F.coalesce(F.sum(held).over(alike.orderBy(FILE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # All copies are those in files and those that are due.
+    counts = counts.withColumns({"surplus": 2 * F.sum(held).over(alike) - F.sum("n").over(alike), "before": in_files_before})
+    change = F.when(F.col(FILE).isNull(), -F.col("surplus")).otherwise(F.least("n", F.col("surplus") - F.col("before")))
+    return counts.select(*columns, FILE, change.alias("n")).filter("n > 0")
 
 
 def refresh_table(warehouse: Warehouse, spec: TableSpec, name: str, due: DataFrame) -> tuple[int, int, int, int]:
@@ -75,9 +70,14 @@ def refresh_table(warehouse: Warehouse, spec: TableSpec, name: str, due: DataFra
     groups = changed_groups(due, stored)
     if not groups:
         return before, 0, 0, before
-    inside = _group(due.columns).isin(groups)
+    changed = warehouse.spark.createDataFrame([(group,) for group in groups], "_group long")
+
+    def in_changed_groups(rows: DataFrame) -> DataFrame:
+        # A join, since Spark spends very long on what a filter over all columns implies.
+        return rows.withColumn("_group", _group(due.columns)).join(changed, "_group", "left_semi").drop("_group")
+
     located = stored.withColumn(FILE, F.col("_metadata.file_path"))
-    changes = write_and_reread(row_changes(due.filter(inside), located.filter(inside)), "row_changes")
+    changes = write_and_reread(row_changes(in_changed_groups(due), in_changed_groups(located)), "row_changes")
     kept_columns = [c for c in due.columns if c not in spec.partition_cols]
     removed = changes.filter(F.col(FILE).isNotNull())
     files = [row[0] for row in removed.select(FILE).distinct().collect()]
