@@ -40,6 +40,12 @@ def empty_to_null(c: Column | str) -> Column:
     return F.when(_col(c) != "", _col(c))
 
 
+def distinct_estimate(c: Column | str, lg_config_k: int = 12) -> Column:
+    """About how many distinct values a group has, nulls left out; exact for few. Sketches pass over empty texts, hence the sign."""
+    value = F.concat(F.lit("="), _col(c).cast("string"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)), F.lit(0).cast("long"))
+
+
 def parse_utc_timestamp(c: Column | str, formats=CARD_TIMESTAMP_FORMATS) -> Column:
     """The instant a text timestamp names, or null when it matches none of ``formats``.
 

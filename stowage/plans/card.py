@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from stowage import schemas
 from stowage.functions.columns import (
+    distinct_estimate,
     haversine_km,
     norm_code,
     norm_label,
@@ -202,9 +203,7 @@ def amount_quantiles(card: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def merchant_reach(card: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Approximate distinct accounts per merchant, from mergeable HLL sketches."""
-    return card.groupBy("merchantid").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("accountnumber", lg_config_k)).alias("approx_accounts")
-    )
+    return card.groupBy("merchantid").agg(distinct_estimate("accountnumber", lg_config_k).alias("approx_accounts"))
 
 
 def account_enrichment(card: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stowage import schemas
-from stowage.functions.columns import norm_label, parse_decimal, utc_day_of_millis, valid_latitude, valid_longitude
+from stowage.functions.columns import distinct_estimate, norm_label, parse_decimal, utc_day_of_millis, valid_latitude, valid_longitude
 from stowage.operators.sequence import HOUR_MS, with_previous
 from stowage.sinks.merge import keyed_dimension, keyed_rows, merge_into
 from stowage.sinks.warehouse import Warehouse
@@ -132,7 +132,7 @@ def temp_quantiles(log: DataFrame, details: DataFrame, accuracy: int = 10_000) -
 def distinct_devices_per_day(log: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Approximate distinct reporting devices per UTC day, from mergeable HLL sketches."""
     return log.groupBy(utc_day_of_millis("timeStamp").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("serialNumber", lg_config_k)).alias("approx_devices")
+        distinct_estimate("serialNumber", lg_config_k).alias("approx_devices")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stowage.functions.columns import empty_to_null
+from stowage.functions.columns import distinct_estimate, empty_to_null
 from stowage.plans import loads
 from stowage.sinks.warehouse import TableSpec, Warehouse, align_columns
 from stowage.sources.scan import SourceTables
@@ -36,14 +36,13 @@ def column_profile(df: DataFrame) -> DataFrame:
         heaviest = F.expr(
             f"approx_top_k(`{field.name}`, 1, {TRACKED_VALUES}) FILTER (WHERE `{field.name}` IS NOT NULL)"
         )
-        value = F.concat(F.lit("="), column.cast("string"))  # sketches pass over empty texts
         measures.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
                 F.count(F.lit(1)).alias("row_count"),
                 F.count_if(column.isNull()).alias("null_count"),
                 blank.cast("long").alias("blank_count"),
-                F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, 12)), F.lit(0)).alias("distinct_values"),
+                distinct_estimate(column).alias("distinct_values"),
                 F.coalesce(F.get(heaviest, F.lit(0))["count"], F.lit(0)).cast("long").alias("top_rows"),
             )
         )

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from stowage import schemas
 from stowage.functions.columns import (
+    distinct_estimate,
     RETAIL_TIMESTAMP_FORMATS,
     empty_to_null,
     norm_code,
@@ -202,11 +203,7 @@ def orphan_items(headers: DataFrame, items: DataFrame, products: DataFrame) -> D
 
 
 def store_distinct_customers(headers: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    return headers.groupBy("locationId").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("accountNumber", lg_config_k)), F.lit(0)).alias(
-            "approx_customers"
-        )
-    )
+    return headers.groupBy("locationId").agg(distinct_estimate("accountNumber", lg_config_k).alias("approx_customers"))
 
 
 def partition_sizes(history: DataFrame) -> DataFrame:
