@@ -60,7 +60,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_chars: int =
     )
     lines_of = _lines(text)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines_of) - 1), F.col("_dropped"))
-    rebuilt = F.array_join(F.transform(kept, lambda i: F.get(lines_of, i)), "\n")
+    # Within the outer function, the lines are a value: the text isn't split again for each of them.
+    join_kept = F.transform(F.array(lines_of), lambda lines: F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    rebuilt = F.get(join_kept, F.lit(0))
     return joined.withColumns(
         {
             "text": F.when(F.col("_dropped").isNull(), text).otherwise(rebuilt),
