@@ -44,6 +44,8 @@ RETAIL_HISTORY_TARGET = TableSpec(
         "shipToState string"
     ),
     ("accountType", "shipToState"),
+    # Lets readers skip blocks of rows that can't hold the account they look for.
+    properties={"orc.bloom.filter.columns": "accountNumber"},
 )
 RETAIL_PRODUCTS_TARGET = TableSpec("retail_products", schemas.RETAIL_PRODUCT, ("productSubCategory",))
 CUSTOMER_ACCOUNT_TARGET = TableSpec("customer_account", schemas.CUSTOMER_ACCOUNT)
@@ -264,6 +266,25 @@ def warehouse_partition_read(spark: SparkSession, source_dir: str, cluster: str
     return read_retail_history(warehouse, cluster, ["CREDIT", "BUSINESS"], ["CA", "NY", "TX"])
 
 
+def read_account_sales(warehouse: Warehouse, cluster: str, account: str) -> DataFrame:
+    """All sales lines of one account in the loaded retail history; the number is compared exactly.
+
+    An account's lines may lie in any partition. The files have a Bloom filter of the account
+    numbers for each block of rows, so of nearly all blocks without the account only the
+    filter is read.
+    """
+    return warehouse.table(RETAIL_HISTORY_TARGET.name(cluster)).filter(F.col("accountNumber") == account)
+
+
+def retail_account_lookup(
+    spark: SparkSession, source_dir: str, account: str = "AC000000007", cluster: str = DEFAULT_CLUSTER
+) -> DataFrame:
+    """Load the retail application, then find all sales lines of one account."""
+    warehouse = Warehouse.fresh(spark, "retail_account_lookup")
+    run_application(spark, "Retail", cluster, SourceTables(spark, source_dir), warehouse)
+    return read_account_sales(warehouse, cluster, account)
+
+
 def read_all_clusters(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """The rows of every cluster's table of ``spec``, each with its ``cluster``.
 
@@ -435,6 +456,13 @@ SELECT * FROM ({RETAIL_ITEM_JOIN_SQL})
 WHERE accountType IN ('CREDIT', 'BUSINESS') AND shipToState IN ('CA', 'NY', 'TX')
 """
 
+RETAIL_ACCOUNT_LOOKUP_SQL = """
+SELECT transactionId, locationId, productId AS item, accountNumber, amount, currency, isCardPresent, transactionTimeStamp,
+       nullif(accountType, '') AS accountType, nullif(shipToState, '') AS shipToState
+FROM retail_transaction_history JOIN retail_transaction_items USING (transactionId)
+WHERE accountNumber = 'AC000000007'
+"""
+
 BUCKETED_STATUS_DETAILS_JOIN_SQL = """
 SELECT l.serialNumber, status, state, internalTemp, signalStrength, timeStamp AS eventTimeStamp,
        deviceModel, latitude, longitude, ipAddress, port

@@ -64,7 +64,12 @@ def compact(warehouse: Warehouse, name: str, file_bytes: int = FILE_BYTES) -> Da
         chosen = rows.filter(_partition(columns).isin([row[0] for row in parts])).join(plan, "_partition")
         merged = chosen.repartitionById(tasks, task.cast("int")).select(*warehouse.table(name).columns)
         location = f"{warehouse.snapshots(name)}/{uuid.uuid4().hex}"
-        merged.write.partitionBy(*columns).format(warehouse.format_of(name)).save(location)
+        # A table of the same kind takes the rows, so the files get the table's options.
+        staged = warehouse.qualified(f"{name}_merged")
+        spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        spark.sql(f"CREATE TABLE {staged} LIKE {warehouse.qualified(name)} LOCATION '{location}'")
+        merged.write.insertInto(staged)
+        spark.sql(f"DROP TABLE {staged}")
         for folder in matching_files(spark, location + "/*=*" * len(columns)):
             values = [part.split("=", 1) for part in folder.split("/")[-len(columns) :]]
             spec = ", ".join(f"`{column}` = {_text(unquote(value))}" for column, value in values)

@@ -10,7 +10,7 @@ the rows instead of sending it to one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ from stowage.session import check_name, new_run_dir
 class TableSpec:
     """A warehouse table: base name, data schema, partition columns and optional buckets.
 
-    ``schema`` lists every column in table order, partition columns last.
+    ``schema`` lists every column in table order, partition columns last. ``properties`` are
+    options of the file format that every write to the table follows.
     """
 
     base: str
@@ -41,10 +42,10 @@ class TableSpec:
         return f"{check_name(self.base, 'table name')}_{check_name(cluster, 'cluster name')}"
 
     def without_buckets(self) -> "TableSpec":
-        return TableSpec(self.base, self.schema, self.partition_cols, None, self.num_buckets, self.fmt)
+        return replace(self, bucket_col=None)
 
     def with_buckets(self, column: str, n: int = 30) -> "TableSpec":
-        return TableSpec(self.base, self.schema, self.partition_cols, column, n, self.fmt)
+        return replace(self, bucket_col=column, num_buckets=n)
 
     def ddl_columns(self) -> str:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
@@ -88,6 +89,8 @@ class Warehouse:
         """``CREATE TABLE IF NOT EXISTS`` for the spec; an existing table is left as it is."""
         name = spec.name(cluster)
         clauses = [f"USING {spec.fmt}"]
+        if spec.properties:
+            clauses.append("OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in spec.properties.items()) + ")")
         if spec.partition_cols:
             clauses.append("PARTITIONED BY (" + ", ".join(f"`{c}`" for c in spec.partition_cols) + ")")
         if spec.bucket_col:

@@ -137,3 +137,24 @@ def test_a_compaction_that_breaks_off_loses_and_repeats_no_row(warehouse, monkey
 def test_unpartitioned_tables_are_refused(warehouse):
     with pytest.raises(ValueError, match="partitioned"):
         compaction.compact(warehouse, "customer_account_c1")
+
+
+@pytest.mark.parametrize("merged", [False, True])
+def test_a_lookup_skips_blocks_without_the_account(spark, merged):
+    wh = Warehouse.fresh(spark, "lookup")
+    name = wh.create(loads.RETAIL_HISTORY_TARGET, "c1")
+    # Accounts in mixed order: each block of rows spans nearly all of them.
+    sales = spark.range(100_000, numPartitions=1).select(
+        F.lit("T").alias("transactionId"), F.lit("S").alias("locationId"), F.lit("P").alias("item"),
+        F.sha2(F.col("id").cast("string"), 256).alias("accountNumber"), F.lit(1.0).alias("amount"), F.lit("USD").alias("currency"),
+        F.lit("true").alias("isCardPresent"), F.lit("t").alias("transactionTimeStamp"), F.lit("A").alias("accountType"), F.lit("CA").alias("shipToState"),
+    )
+    account = sales.filter("accountNumber > '8'").first()["accountNumber"]
+    wh.append(sales, name)
+    if merged:
+        wh.append(sales.limit(5), name)
+        compaction.compact(wh, name)
+    found = loads.read_account_sales(wh, "c1", account)
+    assert 1 <= len(found.collect()) <= 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().get("numOutputRows").get().value() <= 30_000
