@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +19,27 @@ ACCOUNT_COLUMNS = {
 }
 
 
-def erase_accounts(warehouse: Warehouse, cluster: str, accounts: Sequence[str]) -> DataFrame:
+def erase_accounts(
+    warehouse: Warehouse, cluster: str, accounts: Sequence[str], others: Mapping[str, str] | None = None
+) -> DataFrame:
     """Erase the rows of ``accounts`` from the cluster's tables; report ``target, rows_before, rows_erased, rows_after``.
 
-    Account numbers are compared exactly; rows without one stay. Only files that hold one of
+    ``others`` names further tables that hold account numbers, each with its column, such as
+    tables made from the loaded ones. For targets of atomic loads, the table behind the view is
+    treated, rows of broken loads included. Account numbers are compared exactly; rows without one stay. Only files that hold one of
     the accounts are rewritten, those that earlier merges and compactions left behind
     included, so no stored file holds an erased row afterwards. If a run breaks off, run it
     again: it completes what is half done and erases the rest.
     """
     report = []
-    for base, column in ACCOUNT_COLUMNS.items():
-        name = f"{base}_{cluster}"
+    targets = {f"{base}_{cluster}": column for base, column in ACCOUNT_COLUMNS.items()}
+    for target, column in (targets | dict(others or {})).items():
+        name = f"{target}_loads" if warehouse.exists(f"{target}_loads") else target
         complete_replacements(warehouse, name)
         erased = F.coalesce(F.col(column).isin(list(accounts)), F.lit(False))
         before, given = warehouse.table(name).agg(F.count(F.lit(1)), F.count_if(erased)).first()
         stored = all_stored_rows(warehouse, name)
         files = [row[0] for row in stored.filter(F.col(column).isin(list(accounts))).select(FILE).distinct().collect()]
         replace_files(warehouse, name, files, stored.filter(F.col(FILE).isin(files) & ~erased))
-        report.append((name, before, given, warehouse.table(name).count()))
+        report.append((target, before, given, warehouse.table(name).count()))
     return warehouse.spark.createDataFrame(report, "target string, rows_before long, rows_erased long, rows_after long")

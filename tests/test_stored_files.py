@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import oracle
 from stowage.plans import loads, privacy
 from stowage.sinks import compaction, files
+from stowage.sinks.atomic import AtomicLoad
 from stowage.sinks.warehouse import Warehouse
 
 COLUMNS = loads.RETAIL_HISTORY_TARGET.schema.fieldNames()
@@ -90,6 +91,19 @@ def test_only_files_with_the_account_are_rewritten(warehouse):
     assert set(before) - set(after) <= hit and hit < set(before)
 
 
+def test_accounts_are_erased_from_atomic_loads_and_named_tables(spark, warehouse):
+    load = AtomicLoad(warehouse, "cards_c2")
+    load.create(loads.CUSTOMER_ACCOUNT_TARGET, "c2")
+    load.create(loads.CARD_TARGET, "c2")
+    history = load.create(loads.RETAIL_HISTORY_TARGET, "c2")
+    load.append(spark.createDataFrame(LINES, loads.RETAIL_HISTORY_TARGET.schema), history)
+    load.commit()
+    report = privacy.erase_accounts(warehouse, "c2", ["A1"], {NAME: "accountNumber"})
+    erased = {r["target"]: r["rows_erased"] for r in report.collect()}
+    assert (erased[history], erased[NAME]) == (4, 12)
+    assert warehouse.table(history).count() == len(LINES) - 4
+
+
 def partitions(report):
     return {(r["accountType"], r["shipToState"]): (r["row_count"], r["files_after"]) for r in report.collect()}
 
