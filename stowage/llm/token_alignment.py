@@ -105,9 +105,9 @@ def aligned_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataF
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked: ``link, n``.
 
-    Of two linked tokens, which end at the same byte, one is the end of the other. So there
-    are never more pairs than the bytes of both vocabularies together, however large the
-    corpus is: about half a million for usual ones.
+    Of two linked tokens, which end at the same byte, one is the end of the other, and at most
+    two tokens of a vocabulary have the same bytes. So however large the corpus is, there are
+    no more pairs than twice the bytes of both vocabularies: about a million for usual ones.
     """
     return aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
 
