@@ -9,7 +9,8 @@ text. Both the network and its training are numpy.
 There are no labelled pages. The labeller learns from pages whose markup says what is
 what (``article``, ``nav``, ``footer`` ...). Their blocks are shown again under other
 names and between further menus, notices, forms and comments, so that the labeller also
-knows pages which are marked up differently.
+knows pages which are marked up differently. Some copies have no telling names at all;
+there it learns to go by words, shapes and neighbours.
 """
 
 from __future__ import annotations
@@ -24,11 +25,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.common import map_batches, pages
+from stowage.llm.common import WordHasher, map_batches, pages
 
-#: How many pages the labeller learns from at most, chosen by a hash of their id.
+#: How many pages the labeller learns from at most, chosen by a hash of their id, and how
+#: many characters they may have in all; pages of up to an equal share of these come first.
 TRAINING_PAGES = 240
-_TRAINING_BLOCKS = 64
+TRAINING_CHARS = 48_000_000
+#: Training follows the context of a block over runs of so many blocks.
+_RUN = 64
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -112,7 +116,7 @@ def read_blocks(page: str | None) -> list[Block]:
 
 # --- what the labeller sees -------------------------------------------------------
 
-_PATH_SIZE, _WORD_SIZE, _SHAPES = 64, 24, 6
+_PATH_SIZE, _WORD_SIZE, _SHAPES = 64, 48, 7
 INPUT_SIZE = _PATH_SIZE + _WORD_SIZE + _SHAPES
 
 
@@ -120,6 +124,7 @@ class BlockVectors:
     """Vectors of blocks; those of names and paths are remembered."""
 
     def __init__(self) -> None:
+        self.words = WordHasher()
         self.names: dict[str, np.ndarray] = {}
         self.paths: dict[tuple, np.ndarray] = {}
 
@@ -139,14 +144,17 @@ class BlockVectors:
 
     def page(self, blocks: list[Block]) -> np.ndarray:
         out = np.zeros((len(blocks), INPUT_SIZE), np.float32)
+        hashes, bounds = self.words([block.text for block in blocks])
+        sizes = np.diff(bounds)
+        places = np.repeat(np.arange(len(blocks)) * _WORD_SIZE, sizes) + (hashes % np.uint64(_WORD_SIZE)).astype(np.int64)
+        counts = np.bincount(places, minlength=len(blocks) * _WORD_SIZE).reshape(len(blocks), _WORD_SIZE)
+        out[:, _PATH_SIZE : _PATH_SIZE + _WORD_SIZE] = counts / np.maximum(1, sizes)[:, None]
         for k, block in enumerate(blocks):
             text = block.text
-            words = text[:2000].lower().split()[:24]
             out[k, :_PATH_SIZE] = self.path(block.path)
-            for word in words:
-                out[k, _PATH_SIZE + xxhash.xxh32_intdigest(word) % _WORD_SIZE] += 1 / len(words)
             out[k, -_SHAPES:] = (
                 np.log1p(len(text)) / 6,
+                min(1.0, len(text) / 120),
                 min(1.0, block.link_chars / len(text)),
                 text[-1] in ".!?",
                 k / len(blocks),
@@ -299,15 +307,59 @@ def _renamed(block: Block, main: bool, kind: str, rng: np.random.Generator) -> B
     return Block((("html",), ("body",), *around, own, *tail), block.text, block.link_chars)
 
 
+#: What stands around the main text of many sites, in the languages of the pages.
+SITE_PHRASES = (
+    "Home", "About us", "Contact", "News", "Products", "Log in", "Sign up", "Search", "Menu", "Share", "Read more",
+    "Related articles", "Advertisement", "Leave a comment", "Subscribe to our newsletter", "Privacy policy", "Terms of use",
+    "We use cookies to improve your visit.", "Accept all cookies", "Copyright 2024 Example Ltd.", "All rights reserved.",
+    "© 2023 Example", "Startseite", "Über uns", "Kontakt", "Anmelden", "Impressum", "Datenschutz", "Wir verwenden Cookies.",
+    "Alle Rechte vorbehalten.", "Accueil", "À propos", "Connexion", "Mentions légales", "Nous utilisons des cookies.",
+    "Tous droits réservés.", "Inicio", "Sobre nosotros", "Contacto", "Aviso legal", "Usamos cookies.",
+    "Todos los derechos reservados.",
+)
+
+
+def _unnamed(blocks: list[Block], marks: list[bool], rng: np.random.Generator) -> list[tuple[Block, bool]]:
+    """The page as a site would mark it up whose names say nothing, if it has any."""
+    named, deep, plain = rng.random() < 0.5, int(rng.integers(0, 3)), rng.random() < 0.5
+
+    def shell() -> tuple[tuple[str, ...], ...]:
+        name = "".join(rng.choice(list("abcdefghijklmnoprstuvwxyz"), int(rng.integers(2, 8)))) if named else ""
+        return (("html",), ("body",), *((("div", name) if name else ("div",),) * deep))
+
+    def phrases(most: int) -> list[tuple[Block, bool]]:
+        path, linked = (*shell(), ("div" if plain else str(rng.choice(["li", "p", "div"])),)), rng.random() < 0.6
+        chosen = rng.choice(SITE_PHRASES, int(rng.integers(0, most + 1)))
+        if len(chosen) and rng.random() < 0.4:  # a menu in one line
+            chosen = [" ".join(chosen)]
+        return [(Block(path, str(text), len(text) if linked else 0), False) for text in chosen]
+
+    main, other, left_out = shell(), shell(), rng.random() < 0.6
+    out = phrases(6)
+    for k, (block, is_main) in enumerate(zip(blocks, marks, strict=True)):
+        if k and is_main != marks[k - 1]:
+            other, left_out = shell(), rng.random() < 0.6
+            out += phrases(3) if rng.random() < 0.5 else []
+        if left_out and not is_main:  # so that the main text may begin and end anywhere
+            continue
+        inner = ("div",) if plain else block.path[-1][:1] if block.path else ("p",)
+        out.append((Block((*(main if is_main else other), inner), block.text, block.link_chars), is_main))
+    return out + phrases(4)
+
+
 def training_pages(read: list[list[Block]], copies: int = 3, seed: int = 11) -> tuple[list[list[Block]], list[np.ndarray]]:
-    """Pages with labelled blocks: as they are, and marked up anew with other blocks between."""
+    """Pages with labelled blocks: as they are, marked up anew with other blocks between, and without telling names."""
     rng = np.random.default_rng(seed)
     pages_out, labels = [], []
     texts = [block for blocks in read for block in blocks]
+
+    def add(page: list[tuple[Block, bool]]) -> None:
+        pages_out.append([block for block, _ in page])
+        labels.append(np.array([main for _, main in page], np.float32))
+
     for blocks in read:
         marks = [markup_label(block) for block in blocks]
-        pages_out.append(blocks[:_TRAINING_BLOCKS])
-        labels.append(np.array(marks[:_TRAINING_BLOCKS], np.float32))
+        add(list(zip(blocks, marks, strict=True)))
         for _ in range(copies):
             main_kind = str(rng.choice(MAIN_NAMES))
             other_kind = str(rng.choice(OTHER_NAMES))
@@ -320,25 +372,44 @@ def training_pages(read: list[list[Block]], copies: int = 3, seed: int = 11) ->
                 if rng.random() < 0.2:
                     other_kind = str(rng.choice(OTHER_NAMES))
                 mixed.append((_renamed(block, main, main_kind if main else other_kind, rng), main))
-            start = int(rng.integers(0, max(1, len(mixed) - _TRAINING_BLOCKS)))
-            mixed = mixed[start : start + _TRAINING_BLOCKS]
-            pages_out.append([block for block, _ in mixed])
-            labels.append(np.array([main for _, main in mixed], np.float32))
+            add(mixed)
+        if any(marks):
+            for _ in range(copies):
+                add(_unnamed(blocks, marks, rng))
     return pages_out, labels
 
 
+def _training_sample(pages_df: DataFrame) -> list[str]:
+    """The whole pages to learn from, within ``TRAINING_PAGES`` and ``TRAINING_CHARS``, but at least one."""
+    sizes = pages_df.select("page_id", F.char_length("html").alias("size")).filter("size > 0")
+    first = F.greatest("size", F.lit(TRAINING_CHARS // TRAINING_PAGES))
+    chosen, total = [], 0
+    for row in sizes.orderBy(first, F.xxhash64("page_id"), "page_id", "size").limit(TRAINING_PAGES).collect():
+        total += row["size"]
+        if chosen and total > TRAINING_CHARS:
+            break
+        chosen.append((row["page_id"], row["size"]))
+    if not chosen:
+        return []
+    wanted = pages_df.sparkSession.createDataFrame(chosen, "page_id long, size int").distinct()
+    same = F.col("p.page_id").eqNullSafe(F.col("w.page_id")) & (F.char_length("p.html") == F.col("w.size"))
+    sample = pages_df.select("page_id", "html").alias("p").join(F.broadcast(wanted.alias("w")), same, "left_semi")
+    return [row["html"] for row in sample.orderBy("page_id", "html").limit(len(chosen)).collect()]
+
+
 def train_labeller(pages_df: DataFrame) -> Parameters | None:
     """Fit the labeller on a sample of ``pages_df(page_id, html)``; nothing if no page has text."""
-    chosen = pages_df.select("page_id").filter(F.col("html").isNotNull()).orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
-    sample = pages_df.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi")
-    # Only as much of each page goes to the driver as training uses.
-    rows = sample.select(F.substring("html", 1, 40_000).alias("html"), "page_id").orderBy("page_id").limit(TRAINING_PAGES).collect()
-    read = [blocks for row in rows if (blocks := read_blocks(row["html"]))]
+    read = [blocks for page in _training_sample(pages_df) if (blocks := read_blocks(page))]
     if not read:
         return None
-    shown, labels = training_pages(read)
     vectors = BlockVectors()
-    return fit_labeller([vectors.page(blocks) for blocks in shown], labels)
+    runs, marks = [], []
+    for blocks, labels in zip(*training_pages(read), strict=True):
+        page = vectors.page(blocks)
+        for start in range(0, len(page), _RUN):
+            runs.append(page[start : start + _RUN])
+            marks.append(labels[start : start + _RUN])
+    return fit_labeller(runs, marks)
 
 
 def extract_main_text(pages_df: DataFrame, labeller: Parameters | None) -> DataFrame:

@@ -40,6 +40,35 @@ def test_main_text_of_marked_up_pages(spark, sf):
     assert page_text.train_labeller(odd_pages.limit(0)) is None
 
 
+@pytest.mark.parametrize("names", [("", "", ""), (" class=hdr", " class=txt", " class=btm")])
+def test_main_text_without_telling_names(spark, sf, names):
+    labeller = page_text.train_labeller(spark.read.parquet(f"{sf('sf0.1')}/pages.parquet"))
+    words = "the river rose again on monday after heavy rain in the hills and the lower road was closed while people waited".split()
+    # Made-up paragraphs of 23 to 53 words.
+    paragraphs = [" ".join(words[(k * j) % len(words)] for j in range(20 + 3 * k)) + "." for k in range(1, 12)]
+    top, main, bottom = names
+    page = f"<body><div{top}><a href=/>Home</a> <a href=/n>News</a></div><div{main}><div>A flood in the valley</div>"
+    page += "".join(f"<div>{p}</div>" for p in paragraphs) + f"</div><div{bottom}>Copyright 2025 Valley Times</div></body>"
+    rows = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    found = page_text.extract_main_text(rows, labeller).first().text.split("\n")
+    assert set(paragraphs) <= set(found) and not any("Home" in line or "Copyright" in line for line in found)
+
+
+def test_every_word_of_a_block_is_seen():
+    long = "word " * 100_000
+    vectors = page_text.BlockVectors().page([page_text.Block((("p",),), long + last) for last in ("", "cookies " * 100_000)])
+    assert abs(vectors[0] - vectors[1])[page_text._PATH_SIZE :].max() > 0.4
+
+
+def test_training_takes_whole_pages_within_its_bounds(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "TRAINING_PAGES", 4)
+    monkeypatch.setattr(page_text, "TRAINING_CHARS", 400)
+    htmls = ["a" * 5000, "b" * 90, "c" * 80, None, "", "b" * 90]
+    rows = spark.createDataFrame([(k % 5, html) for k, html in enumerate(htmls)], "page_id long, html string")
+    assert sorted(page_text._training_sample(rows)) == ["b" * 90, "b" * 90, "c" * 80]
+    assert page_text._training_sample(rows.limit(1)) == ["a" * 5000]  # one page at least
+
+
 def test_addresses(spark):
     urls = [
         "http://A.Example.org/en/1?x", "http://example.org/es/a", "https://b.com/fr/", "https://b.com/de/9#a", "http://x.org",
