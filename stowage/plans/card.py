@@ -247,6 +247,30 @@ def corrections(card: DataFrame) -> DataFrame:
     )
 
 
+def compromise_points(card: DataFrame) -> DataFrame:
+    """How often the accounts seen at each merchant suffer fraud afterwards, against an average merchant.
+
+    Stolen card data shows as fraud elsewhere, later. Of a merchant's ``accounts`` (those with
+    a genuine transaction there), ``victims`` had their first fraud, at any merchant, after
+    their first genuine visit. ``lift`` compares the share of victims with that over all
+    merchants; it is null when there are none. Replays change nothing, since only first
+    times count, and a busy account is reduced to one row for each merchant before the join.
+    """
+    rows = card.select("merchantid", "accountnumber", "frauduent", event_time().alias("_t")).filter(
+        F.col("_t").isNotNull() & F.col("frauduent").isin(*LABELS)
+    )
+    is_fraud = F.col("frauduent") == "true"
+    first_fraud = rows.filter(is_fraud).groupBy("accountnumber").agg(F.min("_t").alias("_fraud"))
+    visits = rows.filter(~is_fraud).groupBy("merchantid", "accountnumber").agg(F.min("_t").alias("_visit"))
+    merchants = visits.join(first_fraud, "accountnumber", "left").groupBy("merchantid").agg(
+        F.count("accountnumber").alias("accounts"),
+        F.count(F.when(F.col("_fraud") > F.col("_visit"), 1)).alias("victims"),
+    )
+    average = merchants.agg(F.try_divide(F.sum("victims"), F.sum("accounts"))).scalar()
+    share = F.try_divide("victims", "accounts")
+    return merchants.select("merchantid", "accounts", "victims", share.alias("victim_share"), F.try_divide(share, average).alias("lift"))
+
+
 # --- jobs over an export folder ---------------------------------------------------------------
 
 def _card(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,6 +332,10 @@ def card_top_merchants_per_type(spark: SparkSession, source_dir: str) -> DataFra
     return top_merchants_per_type(_card(spark, source_dir))
 
 
+def card_compromise_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return compromise_points(_card(spark, source_dir))
+
+
 def card_corrections_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return corrections(_card(spark, source_dir))
 
@@ -448,3 +476,14 @@ SELECT transactionid, count(*) AS versions, sum(copies) AS copies, min(amount) A
 FROM (SELECT {_COLS}, count(*) AS copies FROM card_transaction_history GROUP BY ALL)
 GROUP BY transactionid HAVING count(*) >= 2
 """
+
+CARD_COMPROMISE_POINTS_SQL = f"""
+WITH c AS (SELECT *, {_TS} AS t FROM card_transaction_history),
+     fraud AS (SELECT accountnumber, min(t) AS t FROM c WHERE t IS NOT NULL AND frauduent = 'true' GROUP BY 1),
+     visit AS (SELECT merchantid, accountnumber, min(t) AS t FROM c WHERE t IS NOT NULL AND frauduent = 'false' GROUP BY 1, 2),
+     m AS (SELECT merchantid, count(*) AS accounts, count(*) FILTER (fraud.t > visit.t) AS victims
+           FROM visit LEFT JOIN fraud USING (accountnumber) GROUP BY 1)
+SELECT merchantid, accounts, victims, victims / accounts AS victim_share,
+       (victims / accounts) / nullif((SELECT sum(victims) / sum(accounts) FROM m), 0) AS lift
+FROM m
+"""

@@ -224,6 +224,28 @@ def daily_store_sales(headers: DataFrame) -> DataFrame:
     ).agg(F.count_distinct("transactionId").alias("transactions"), F.sum("amount").alias("total_amount"))
 
 
+def item_amounts(headers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sold item with its share of the sale's amount, so that the shares add up to it.
+
+    The amount is split by list price, or evenly where an item of the sale has no positive
+    price. Repeated headers are copies; repeated items are further units. Each sale's prices
+    are summed before they meet its items again, so no sale has to fit into one task.
+    """
+    sales = headers.filter(F.col("transactionId").isNotNull()).groupBy("transactionId").agg(F.min("amount").alias("_amount"))
+    prices = products.filter(F.col("productId").isNotNull()).groupBy("productId").agg(F.max("price").alias("_price"))
+    usable = (F.col("_price") > 0) & (F.col("_price") < float("inf"))  # NaN is above infinity
+    priced = items.select("transactionId", "productId").join(prices, "productId", "left").withColumn(
+        "_price", F.when(usable, F.col("_price"))
+    )
+    totals = priced.groupBy("transactionId").agg(
+        F.sum("_price").alias("_total"), F.count(F.lit(1)).alias("_items"), F.count("_price").alias("_priced")
+    )
+    share = F.when(F.col("_priced") == F.col("_items"), F.col("_price") / F.col("_total")).otherwise(1 / F.col("_items"))
+    return priced.join(totals.join(sales, "transactionId"), "transactionId").select(
+        "transactionId", "productId", (F.col("_amount") * share).alias("item_amount")
+    )
+
+
 # --- jobs over an export folder ------------------------------------------------------------------
 
 def _src(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -279,6 +301,11 @@ def retail_store_distinct_customers_approx(spark: SparkSession, source_dir: str)
     return store_distinct_customers(_src(spark, source_dir).read("retail_transaction_history"))
 
 
+def retail_item_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return item_amounts(s.read("retail_transaction_history"), s.read("retail_transaction_items"), s.read("retail_product"))
+
+
 def retail_partition_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return partition_sizes(retail_item_join(s.read("retail_transaction_history"), s.read("retail_transaction_items")))
@@ -371,3 +398,13 @@ WHERE t IS NOT NULL GROUP BY 1, 2, 3
 RETAIL_PRODUCT_UPSERT_SQL = """
 SELECT productId, productCategory, manufacturer, productName, price, productSubCategory FROM retail_product
 """
+
+RETAIL_ITEM_AMOUNTS_SQL = """
+WITH sale AS (SELECT DISTINCT transactionId, amount FROM retail_transaction_history),
+     item AS (SELECT i.transactionId, i.productId, p.price, coalesce(p.price > 0 AND isfinite(p.price), false) AS priced
+              FROM retail_transaction_items i LEFT JOIN retail_product p USING (productId)),
+     total AS (SELECT transactionId, sum(price) AS price, count(*) AS items, bool_and(priced) AS priced FROM item GROUP BY 1)
+SELECT item.transactionId, item.productId,
+       sale.amount * CASE WHEN total.priced THEN item.price / total.price ELSE 1 / total.items END AS item_amount
+FROM item JOIN total USING (transactionId) JOIN sale USING (transactionId)
+"""
