@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +124,21 @@ def test_models_score_after_a_counted_load(spark, sf):
     assert scores.filter(F.col("fraud_score").isNull()).count() == 0
     forecast = models.device_failure_forecast(spark, sf("sf0.001"))
     assert forecast.filter(F.col("critical_next_hour_probability").between(0, 1)).count() == forecast.count()
+
+
+def test_recommendations_agree_with_the_full_ranking(spark):
+    # Made-up tastes: accounts and products lie near one of twelve directions; accounts buy near their own.
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(12, 8))
+    users, items = (centres[rng.integers(0, 12, n)] + 0.3 * rng.normal(size=(n, 8)) for n in (150, 600))
+    scores = users.astype(np.float32) @ items.astype(np.float32).T
+    bought = [(u, int(i)) for u in range(150) for i in rng.choice(np.argsort(-scores[u])[:60], 6, replace=False)]
+    user_factors, item_factors = (
+        spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(x)], "id int, features array<float>") for x in (users, items)
+    )
+    data = spark.createDataFrame(bought, "user int, item int")
+    got = models.top_unbought(user_factors, item_factors, data, 10).collect()
+    for u, i in bought:
+        scores[u, i] = -np.inf
+    best = {(u, int(i)) for u in range(150) for i in np.argsort(-scores[u])[:10]}
+    assert len(got) == 1500 and len(best & {(r.user, r.item) for r in got}) > 0.8 * len(best)
