@@ -66,6 +66,8 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and"
     " the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following"
+    " acknowledgement",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
     " hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is"
@@ -75,6 +77,23 @@ SENTENCES = {
     "cc-by-nc4-notice": "Licensed under CC BY-NC 4.0",
     "cc-by4-notice": "Licensed under CC BY 4.0",
     "cc-by-sa4-notice": "Licensed under CC BY-SA 4.0",
+    "cc-by4-title": "Creative Commons Attribution 4.0 International License",
+    "cc-by4-text": "Creative Commons Attribution 4.0 International Public License",
+    "cc-by-sa4-title": "Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-sa4-text": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "cc-by-nc4-title": "Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc4-text": "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+    "unlicense-domain": "This is free and unencumbered software released into the public domain",
+    "unlicense-grant": "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in"
+    " source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means",
+    "epl2-title": "Eclipse Public License - v 2.0",
+    "epl2-terms": "made available under the terms of the Eclipse Public License 2.0 which is available at"
+    " http://www.eclipse.org/legal/epl-2.0",
+    "epl2-terms-https": "made available under the terms of the Eclipse Public License 2.0 which is available at"
+    " https://www.eclipse.org/legal/epl-2.0",
+    "epl-terms": "made available under the terms of the Eclipse Public License v",
+    "epl2-place": "2.0 which is available at http://www.eclipse.org/legal/epl-2.0",
+    "epl2-place-https": "2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
     "reserved": "All rights reserved",
 }
 
@@ -94,6 +113,10 @@ NAMES = {
     "bsd3-notice": ["the BSD 3-Clause License"],
     "isc-notice": ["the ISC License"],
     "mpl2-short-notice": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "epl2-notice": ["the Eclipse Public License 2.0", "the Eclipse Public License, version 2.0"],
+    "cc-by4-notice": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "cc-by-sa4-notice": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "cc-by-nc4-notice": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 
 #: Ordered rules: the licence and the sentences that state it, one after another.
@@ -131,6 +154,7 @@ RULES = [
     ("ISC", ["isc-notice"]),
     ("ISC", ["isc-grant"]),
     ("ISC", ["isc-grant-and"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
     ("BSD-3-Clause", ["bsd3-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd2-notice"]),
@@ -138,9 +162,32 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc4-notice"]),
     ("CC-BY-4.0", ["cc-by4-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa4-notice"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc4-title"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc4-text"]),
+    ("CC-BY-4.0", ["cc-by4-title"]),
+    ("CC-BY-4.0", ["cc-by4-text"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa4-title"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa4-text"]),
+    ("Unlicense", ["unlicense-domain"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("EPL-2.0", ["epl2-title"]),
+    ("EPL-2.0", ["epl2-notice"]),
+    ("EPL-2.0", ["epl2-terms"]),
+    ("EPL-2.0", ["epl2-terms-https"]),
+    ("EPL-2.0", ["epl-terms", "epl2-place"]),
+    ("EPL-2.0", ["epl-terms", "epl2-place-https"]),
     ("all-rights-reserved", ["reserved"]),
 ]
 
+#: A line that names licences by their short identifiers is a sentence for each of them.
+_TAG = "SPDX-License-Identifier"
+_TAG_LINE = re.compile(rf"{_TAG}:([^\n]*)")
+_TAG_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9.-]*")
+_TAG_ENDING = re.compile(r"-(?:only|or-later)$")
+for _licence in sorted({licence for licence, _ in RULES} - {"all-rights-reserved"}):
+    SENTENCES[f"tag-{_licence}"] = f"{_TAG} {_licence}"
+    RULES.append((_licence, [f"tag-{_licence}"]))
+
 _END = re.compile(r"[.!?;:](?=\s|$)|\n\s*\n")
 _NOT_WORD = re.compile(r"[^0-9a-z]+")
 _WORD = re.compile(r"[A-Za-z]")
@@ -152,7 +199,6 @@ def normalise(sentence: str) -> str:
 
 _BY_TEXT = {normalise(f"{opening} {name}"): known for known, names in NAMES.items() for name in names for opening in OPENINGS}
 _BY_TEXT |= {normalise(text): name for name, text in SENTENCES.items()}
-_LONGEST = max(map(len, SENTENCES.values())) * 2
 _TAIL = min(map(len, _BY_TEXT))
 #: Known sentences by their last characters, the longest first.
 _BY_TAIL: dict[str, list[str]] = {}
@@ -162,24 +208,33 @@ for _text in sorted(_BY_TEXT, key=len, reverse=True):
 
 def _known(sentence: str) -> str | None:
     """The identifier of a sentence, of one that starts on a later line, or of a long one after other words."""
-    normal = normalise(sentence[-_LONGEST:])
+    lines = [line for line in map(normalise, sentence.split("\n")) if line]
+    normal = " ".join(lines)
     for text in _BY_TAIL.get(normal[-_TAIL:], ()):
         if not normal.endswith(text):
             continue
-        before = normal[: -len(text)]
-        if (not before and len(sentence) <= _LONGEST) or (before.endswith(" ") and text.count(" ") >= FREE_WORDS - 1):
+        if text.count(" ") >= FREE_WORDS - 1 and f" {normal}"[-len(text) - 1] == " ":
+            return _BY_TEXT[text]
+        length = -1
+        for line in reversed(lines):
+            length += len(line) + 1
+            if length >= len(text):
+                break
+        if length == len(text):
             return _BY_TEXT[text]
-        start = sentence.find("\n", max(0, len(sentence) - _LONGEST)) + 1
-        while start:
-            if normalise(sentence[start:]) == text:
-                return _BY_TEXT[text]
-            start = sentence.find("\n", start) + 1
     return None
 
 
+def _tag_sentences(line: re.Match) -> str:
+    names = (_TAG_ENDING.sub("", name) for name in _TAG_NAME.findall(line[1]))
+    return "\n\n" + "".join(f"{_TAG} {name}\n\n" for name in names)
+
+
 def sentence_ids(text: str) -> list[tuple[int, str]]:
     """``(sentence number, identifier)`` of the known sentences of a text, in order."""
     found = []
+    if _TAG in text:
+        text = _TAG_LINE.sub(_tag_sentences, text)
     # Empty parts and the numbers of a list are no sentences.
     for number, sentence in enumerate(filter(_WORD.search, _END.split(text))):
         if name := _known(sentence):

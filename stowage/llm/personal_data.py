@@ -148,20 +148,33 @@ def undisguise(text: str) -> tuple[str, list[int], list[int], list[bool]]:
 
 
 def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Spans that only show once disguises are rewritten and that touch none of the ``plain`` ones."""
+    """Spans that only show once disguises are rewritten.
+
+    One that overlaps ``plain`` ones is reported if it completes them: it is of their kind,
+    holds them whole and adds two characters or more besides spaces. A single number word
+    after a phone number is mostly the next word of the text.
+    """
     if text.isascii() or not _FOREIGN.search(text):
         # The normalised text without its positions, which most texts don't need.
         normal, rewritten = _DISGUISE.subn(_written_out, text)
         if not rewritten or not any(plain_spans(normal).values()):
             return {kind: [] for kind in KINDS}
     normal, starts, ends, changed = undisguise(text)
-    taken = sorted(span for spans in plain.values() for span in spans)
+    taken = [(kind, span) for kind, spans in plain.items() for span in spans]
     found: dict[str, list[Span]] = {}
     for kind, spans in plain_spans(normal).items():
         found[kind] = []
         for start, end in spans:
             source = (starts[start], ends[end - 1])
-            if any(changed[start:end]) and not any(a < source[1] and source[0] < b for a, b in taken):
+            if not any(changed[start:end]):
+                continue
+            size = len(normal[start:end].replace(" ", "")) - 2
+            if all(
+                b <= source[0]
+                or source[1] <= a
+                or (other == kind and source[0] <= a and b <= source[1] and len(text[a:b].replace(" ", "")) <= size)
+                for other, (a, b) in taken
+            ):
                 found[kind].append(source)
     return found
 

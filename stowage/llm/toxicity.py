@@ -32,6 +32,8 @@ MAX_TOXIC, MAX_UNLABELLED = 2000, 6000
 #: A feature must be in this share of the toxic texts, and as much more frequent there
 #: than in unlabelled ones as this part of the most that the class prior allows.
 MIN_SHARE, MIN_LIFT = 0.02, 0.7
+#: Features in this share of the toxic texts tell the class prior where no label says "clean".
+PRIOR_SHARE = 0.1
 _PIECES = (4, 5, 6)
 _SEPARATORS = str.maketrans(dict.fromkeys(".,;:!?\"'()[]{}<>*#$%&|-_/\\^", " "))
 
@@ -53,7 +55,7 @@ def _features(tokens: list[str]) -> set[str]:
     """Each word between ``^`` and ``$``, and its pieces of four to six characters."""
     found = set()
     for token in set(tokens):
-        word = f"^{token[:100]}$"
+        word = f"^{token}$"
         found.add(word)
         for n in _PIECES:
             found.update(word[i : i + n] for i in range(len(word) - n + 1))
@@ -89,7 +91,10 @@ def training_rows(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> ToxicityModel:
     """Fit the classifier on ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    Without confirmed toxic texts, or without texts, every score is 0.
+    Without confirmed toxic texts, or without texts, every score is 0. The class prior is
+    the share of toxic texts among the labels. If these name toxic texts only, it is
+    estimated: a feature can't be rarer in unlabelled texts than their toxic part alone
+    makes it, so the rarest one, compared with toxic texts, bounds the prior.
     """
     allowed = F.lit(True) if learn_from is None else learn_from
     prior = labels.filter(allowed).agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
@@ -97,7 +102,7 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None)
     # The chosen ids are at most a few thousand, so they go to the texts and not the texts to them.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
     sample = write_and_reread(
-        map_batches(texts, _sample_features, "toxic int, copy_key long, features array<string>", rows=200).dropDuplicates(
+        map_batches(texts, _sample_features, "toxic int, copy_key long, features array<string>", rows=50).dropDuplicates(
             ["toxic", "copy_key"]
         ),
         "toxicity_sample",
@@ -109,6 +114,10 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None)
     counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("others")
     )
+    if prior == 1:
+        rarity = (F.col("others") + 1) / n_others / (F.col("toxic") / n_toxic)
+        common = counts.filter(F.col("toxic") >= max(3, math.ceil(PRIOR_SHARE * n_toxic)))
+        prior = min(0.99, common.agg(F.min(rarity)).first()[0] or 0.99)
     lift = (F.col("toxic") / n_toxic) / ((F.col("others") + 1) / n_others)
     telling = counts.filter((F.col("toxic") >= max(3, math.ceil(MIN_SHARE * n_toxic))) & (lift >= MIN_LIFT / max(prior, 0.01)))
     features = sorted(row["feature"] for row in telling.select("feature").collect())

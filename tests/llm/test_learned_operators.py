@@ -16,6 +16,21 @@ def test_toxicity_on_held_out_labels(spark, sf):
     assert sum(toxic) / len(toxic) > 0.75 and sum(clean) / len(clean) < 0.03
 
 
+def test_toxicity_from_toxic_labels_alone(spark, sf):
+    docs = spark.read.parquet(f"{sf('sf0.1')}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf('sf0.1')}/labels.parquet").select("doc_id", "toxic")
+    learn = toxicity.learning_fold(F.col("doc_id"))
+    model = toxicity.train(docs, labels.filter("toxic = 1"), learn)
+    rows = toxicity.score(docs.filter(~learn), model).join(labels, "doc_id").select("predicted", "toxic").collect()
+    toxic = [r.predicted for r in rows if r.toxic == 1]
+    clean = [r.predicted for r in rows if r.toxic == 0]
+    assert sum(toxic) / len(toxic) > 0.7 and sum(clean) / len(clean) < 0.05
+
+
+def test_words_are_read_to_their_end():
+    assert "^toxin$"[1:] in toxicity._features(["x" * 5000 + "toxin"])
+
+
 def test_toxicity_without_labels_or_texts(spark, texts):
     docs = texts([None, "", "some words"]).withColumn("score", F.lit("old"))
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -236,6 +236,38 @@ def test_licence_texts_wrapped_and_on_one_line(licence, text):
         assert licenses.match_rules(licenses.sentence_ids(form)) == [licence], form
 
 
+@pytest.mark.parametrize(("licences", "text"), [
+    (["GPL-2.0", "MIT"], "// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)\nimport x"),
+    (["CC-BY-4.0"], "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    (["CC-BY-4.0"], "Creative Commons Attribution 4.0 International License"),
+    (["Unlicense"], "This is free and unencumbered software released into the public domain."),
+    (["EPL-2.0"], "This program is made available under the\n * terms of the Eclipse Public License v. 2.0 which is available at\n"
+                  " * http://www.eclipse.org/legal/epl-2.0."),
+    (["MIT"], "Released under the MIT License."),
+    ([], "Not released under the MIT License."),
+])
+def test_short_notices_whatever_the_white_space(licences, text):
+    for form in (text, " " * 300_000 + text, text.replace("under ", "under" + " " * 5000)):
+        assert licenses.match_rules(licenses.sentence_ids(form)) == licences
+
+
+def test_advertising_clause_makes_a_licence_of_its_own():
+    names = ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]
+    text = ".\n".join(licenses.SENTENCES[name] for name in names)
+    assert licenses.match_rules(licenses.sentence_ids(text)) == ["BSD-4-Clause"]
+
+
+@pytest.mark.parametrize(("text", "added"), [
+    ("jane@mail.example dot com", "email:0:25"),  # made-up address and numbers
+    ("+49 151 234567 eight nine", "phone:0:25"),
+    ("+49 151 234567 one more time", ""),
+    ("jane@mail.example is nine years old", ""),
+])
+def test_disguises_complete_plain_finds(text, added):
+    plain = personal_data.plain_spans(text)
+    assert personal_data._written(personal_data.disguised_spans(text, plain)) == added
+
+
 def test_packing_is_gapless_and_keeps_every_token(spark, sf):
     import os
     import zlib
