@@ -69,12 +69,12 @@ def _measure(doc_id: list, text: list, source: list) -> dict[str, list]:
     return out
 
 
-def line_quality(docs: DataFrame, max_documents: int = 30, min_left: float = 0.3) -> DataFrame:
+def line_quality(docs: DataFrame, max_documents: int = 30, max_share: float = 0.01, min_left: float = 0.3) -> DataFrame:
     """Measures and verdicts of every document of ``docs(doc_id, text, source)``.
 
-    A line that more than ``max_documents`` distinct texts of its host hold is
-    boilerplate; a document is depleted when less than ``min_left`` of its words are in
-    other lines. Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    A line is boilerplate if more than ``max_share`` of its host's distinct texts hold it,
+    and more than ``max_documents`` of them, which spares small hosts. A document is
+    depleted when less than ``min_left`` of its words are in other lines. Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, n_boilerplate_words, base_failed, kept``, one row for each row of
     ``docs``. A null text has no words and fails; documents with a null ``source`` form
     one host. An empty table gives an empty table.
@@ -87,10 +87,13 @@ def line_quality(docs: DataFrame, max_documents: int = 30, min_left: float = 0.3
     )
     lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), "text_hash", F.explode("lines").alias("line"))
     lines = lines.select("row", "host", "text_hash", "line.hash", "line.n_words")
+    hosts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count_distinct("text_hash").alias("host_texts"))
     boilerplate = (
         lines.groupBy("host", "hash")
         .agg(F.count_distinct("text_hash").alias("n_texts"))
         .filter(F.col("n_texts") > max_documents)
+        .join(hosts, "host")
+        .filter(F.col("n_texts") > max_share * F.col("host_texts"))
         .select("host", "hash")
     )
     removed = (

@@ -115,6 +115,15 @@ def test_quality_measures_and_boilerplate(spark):
     assert got[100].n_boilerplate_words == 42 and not got[100].kept
 
 
+def test_boilerplate_is_relative_to_the_host(spark):
+    notice = " ".join(f"n{k}" for k in range(200))
+    rows = [(k, f"{notice if k < 40 else f'own{k}'}\n" + " ".join(f"w{k}x{j}" for j in range(60)), None) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for share, depleted in ((0.19, 40), (0.2, 0)):
+        got = line_quality.line_quality(docs, max_share=share).collect()
+        assert len(got) == 200 and sum(not r.kept for r in got) == depleted
+
+
 def test_personal_data_plain_and_disguised():
     # Invented contact data.
     text = "mail a.b@c-d.example.com, 10.0.0.256 10.1.2.3, 4111 1111 1111 1111, +1 (555) 010-9999 x@y"
