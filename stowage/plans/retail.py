@@ -194,12 +194,13 @@ def shared_ip_account_groups(headers: DataFrame) -> DataFrame:
 
 def orphan_items(headers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Item rows naming no header or no known product, one row per row and reason."""
-    tids = headers.select("transactionId").filter(F.col("transactionId").isNotNull()).distinct()
-    pids = products.select("productId").filter(F.col("productId").isNotNull()).distinct()
-    it = items.select("transactionId", "productId")
-    no_tx = it.join(tids, "transactionId", "left_anti").withColumn("reason", F.lit("no_transaction"))
-    no_prod = it.join(pids, "productId", "left_anti").withColumn("reason", F.lit("no_product"))
-    return no_tx.unionByName(no_prod).select("transactionId", "productId", "reason")
+    tids = headers.select("transactionId").distinct().withColumn("_sale", F.lit(True))
+    pids = products.select("productId").distinct().withColumn("_known", F.lit(True))
+    checked = items.select("transactionId", "productId").join(tids, "transactionId", "left").join(pids, "productId", "left")
+    reasons = F.array_compact(
+        F.array(F.when(F.col("_sale").isNull(), F.lit("no_transaction")), F.when(F.col("_known").isNull(), F.lit("no_product")))
+    )
+    return checked.select("transactionId", "productId", F.explode(reasons).alias("reason"))
 
 
 def store_distinct_customers(headers: DataFrame, lg_config_k: int = 12) -> DataFrame:
