@@ -40,6 +40,15 @@ def test_suggestions_equal_a_comparison_of_all_names(spark):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_very_long_names_get_suggestions(spark):
+    long = "".join(random.Random(3).choices("abcdef_.", k=20_000))
+    got = dictionary.name_suggestions(
+        spark.createDataFrame([(1, f"x{long[:9000]}{long[9001:]}@c1"), (2, f"{long[3:]}@c1")], "ordinal long, qualified_name string"),
+        spark.createDataFrame([("g1", "hive_table", f"{long}@c1")], "guid string, type_name string, qualified_name string"),
+    )
+    assert [(row.ordinal, row.guid, row.distance) for row in got.collect()] == [(1, "g1", 2)]
+
+
 def test_the_latest_sale_is_found_across_slices_of_any_length(spark):
     chance = random.Random(9)
 
