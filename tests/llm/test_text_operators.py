@@ -339,3 +339,19 @@ def test_short_items_between_rare_words_are_found(spark, texts):
     docs += [" ".join([f"rare{n}x{k}" for k in range(n + 12)] + [items[0][1]] + [f"rare{n}y{k}" for k in range(30)]) for n in range(12)]
     found = decontamination.find_leaks(texts(docs), spark.createDataFrame(items, "item_id long, text string"))
     assert {r.doc_id for r in found.filter("item_id = 0 AND similarity = 1").collect()} >= set(range(300, 312))
+
+
+def test_texts_are_not_compared_again_after_their_pair_was_verified():
+    words = [f"w{k}" for k in range(100)]
+    texts = [" ".join(words), " ".join([*words[:75], *(f"x{k}" for k in range(25))]), " ".join([*words[:60], *(f"y{k}" for k in range(40))])]
+    sets = shingle_join.shingle_sets(texts, shingle_join.WordHasher())
+    # Wrong on purpose: equal sketches, as if the texts could not be told apart by them.
+    ids, sizes, same = np.arange(3), np.array([len(s) for s in sets]), [shingle_join._sketch(sets[0])] * 3
+    pair = shingle_join._Group(ids[:2], sizes[:2], ids[:2], same[:2])
+    assert pair.spanning_pairs() == [(0, 1)]
+    assert pair.untested_pairs(whole=True) == []
+    assert pair.untested_pairs(whole=False) == [(0, 1), (1, 0)]
+    three = shingle_join._Group(ids, sizes, ids, same)
+    tree = {tuple(sorted(found)) for found in three.spanning_pairs()}
+    left = {tuple(sorted(found)) for found in three.untested_pairs(whole=True)}
+    assert len(tree) == 2 and left == {(0, 1), (0, 2), (1, 2)} - tree
