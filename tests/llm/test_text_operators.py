@@ -355,3 +355,17 @@ def test_texts_are_not_compared_again_after_their_pair_was_verified():
     tree = {tuple(sorted(found)) for found in three.spanning_pairs()}
     left = {tuple(sorted(found)) for found in three.untested_pairs(whole=True)}
     assert len(tree) == 2 and left == {(0, 1), (0, 2), (1, 2)} - tree
+
+
+@pytest.mark.parametrize("share", [0, 0.5, 1])
+def test_linked_sets_share_a_signature_whatever_counts_as_common(share):
+    chance = np.random.default_rng(4)
+    for size in [*range(1, 40), 63, 64, 65, 127, 128, 300, 1000]:
+        every = np.unique(chance.integers(1, 1 << 63, size * 4 // 3, np.uint64))
+        common = np.sort(every[chance.random(len(every)) < share])
+        a, b = np.sort(chance.permutation(every)[:size]), every
+        if shingle_join.linked(a, b):
+            band = shingle_join._band(len(b))
+            assert band in shingle_join._bands(len(a))
+            signature, owner = shingle_join.signatures([a, b], common, band)
+            assert np.intersect1d(signature[owner == 0], signature[owner == 1]).size
