@@ -15,6 +15,10 @@ from stowage.sources.scan import SourceTables
 
 #: Groups that rows are put into by a hash of their contents, to compare a few numbers for each.
 GROUPS = 4096
+#: The column that says what must happen to a row.
+CHANGE = "_change"
+#: The column that stands for a row's file while rows are compared; paths would double their size.
+NUMBER = "_number"
 
 
 def _group(columns: list[str]) -> Column:
@@ -28,7 +32,8 @@ def changed_groups(due: DataFrame, stored: DataFrame) -> list[int]:
     each row. Only these numbers are exchanged, not the rows.
     """
     def digests(rows: DataFrame) -> DataFrame:
-        other = F.xxhash64(F.lit("digest"), *rows.columns)
+        # Hashes pass over nulls, so where they stand is hashed too.
+        other = F.xxhash64(F.lit("digest"), *rows.columns, *(F.col(c).isNull() for c in rows.columns))
         halves = other.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(other, 32)
         return rows.groupBy(_group(rows.columns).alias("group")).agg(F.struct(F.count(F.lit(1)), *map(F.sum, halves)).alias("digest"))
 
@@ -39,21 +44,22 @@ def changed_groups(due: DataFrame, stored: DataFrame) -> list[int]:
 
 
 def row_changes(due: DataFrame, stored: DataFrame) -> DataFrame:
-    """How often each row must be added, and dropped from which file, to make ``stored`` equal ``due``.
+    """What must happen to each row to make ``stored``, whose rows have their file's ``NUMBER``, equal ``due``.
 
-    ``stored`` names each row's ``FILE``. Returns the rows' columns, ``FILE`` (null for rows to
-    add) and ``n``. Copies of a row are dropped from its first files on.
+    Returns the stored rows and those to add, which have no ``NUMBER``, with their ``CHANGE``:
+    -1 to drop, 0 to keep, 1 to add. Copies of a row are dropped from its first files on. All
+    rows are exchanged and sorted once; their hash comes first in the order, so whole rows
+    are compared only where it is equal.
     """
-    columns = due.columns
-    rows = due.withColumn(FILE, F.lit(None).cast("string")).unionByName(stored)
-    counts = rows.groupBy(*columns, FILE).agg(F.count(F.lit(1)).alias("n"))
-    alike = Window.partitionBy(*columns)
-    held = F.when(F.col(FILE).isNotNull(), F.col("n")).otherwise(0)
-    in_files_before = F.coalesce(F.sum(held).over(alike.orderBy(FILE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # All copies are those in files and those that are due.
-    counts = counts.withColumns({"surplus": 2 * F.sum(held).over(alike) - F.sum("n").over(alike), "before": in_files_before})
-    change = F.when(F.col(FILE).isNull(), -F.col("surplus")).otherwise(F.least("n", F.col("surplus") - F.col("before")))
-    return counts.select(*columns, FILE, change.alias("n")).filter("n > 0")
+    rows = due.withColumn(NUMBER, F.lit(None).cast("int")).unionByName(stored).withColumn("_row", F.xxhash64(*due.columns))
+    # Copies stand together, those that are due first.
+    alike = Window.partitionBy("_row", *due.columns).orderBy(F.asc_nulls_first(NUMBER))
+    all_alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"_place": F.row_number().over(alike), "_all": F.count(F.lit(1)).over(all_alike), "_held": F.count(NUMBER).over(all_alike)}
+    missing = F.col("_place") <= F.col("_all") - 2 * F.col("_held")
+    surplus = F.col("_place") <= F.col("_held")
+    change = F.when(F.col(NUMBER).isNull(), F.when(missing, 1)).otherwise(F.when(surplus, -1).otherwise(0))
+    return rows.withColumns(places).select(*due.columns, NUMBER, change.alias(CHANGE)).filter(F.col(CHANGE).isNotNull())
 
 
 def refresh_table(warehouse: Warehouse, spec: TableSpec, name: str, due: DataFrame) -> tuple[int, int, int, int]:
@@ -66,28 +72,30 @@ def refresh_table(warehouse: Warehouse, spec: TableSpec, name: str, due: DataFra
     stored_as = {c: empty_to_null(c) for c in spec.partition_cols}
     due = align_columns(due, spec.schema).withColumns(stored_as)
     stored = warehouse.table(name)
-    before = stored.count()
+    counts = stored.groupBy(F.col("_metadata.file_path").alias(FILE)).count().collect()
+    before = sum(row["count"] for row in counts)
     groups = changed_groups(due, stored)
     if not groups:
         return before, 0, 0, before
     changed = warehouse.spark.createDataFrame([(group,) for group in groups], "_group long")
 
-    def in_changed_groups(rows: DataFrame) -> DataFrame:
+    def in_changed_groups(rows: DataFrame, how: str = "left_semi") -> DataFrame:
         # A join, since Spark spends very long on what a filter over all columns implies.
-        return rows.withColumn("_group", _group(due.columns)).join(changed, "_group", "left_semi").drop("_group")
+        return rows.withColumn("_group", _group(due.columns)).join(changed, "_group", how).drop("_group")
 
-    located = stored.withColumn(FILE, F.col("_metadata.file_path"))
+    numbers = warehouse.spark.createDataFrame([(k, row[FILE]) for k, row in enumerate(counts)], f"{NUMBER} int, {FILE} string")
+    located = stored.withColumn(FILE, F.col("_metadata.file_path")).join(F.broadcast(numbers), FILE).drop(FILE)
     changes = write_and_reread(row_changes(in_changed_groups(due), in_changed_groups(located)), "row_changes")
+    surplus = changes.filter(F.col(CHANGE) == -1).groupBy(NUMBER).agg(F.count(F.lit(1)).alias("n")).collect()
+    left = changes.filter(F.col(CHANGE) == 0).drop(CHANGE)
+    if len(groups) < GROUPS:
+        left = left.unionByName(in_changed_groups(located, "left_anti"))
+    files = [counts[row[NUMBER]][FILE] for row in surplus]
+    touched = F.broadcast(numbers.filter(F.col(FILE).isin(files)))
     kept_columns = [c for c in due.columns if c not in spec.partition_cols]
-    removed = changes.filter(F.col(FILE).isNotNull())
-    files = [row[0] for row in removed.select(FILE).distinct().collect()]
-    left = located.filter(F.col(FILE).isin(files)).withColumn("n", F.lit(1).cast("long")).unionByName(removed.withColumn("n", -F.col("n")))
-    left = left.groupBy(*kept_columns, FILE).agg(F.sum("n").cast("int").alias("n")).filter("n > 0")
-    replace_files(warehouse, name, files, left.select(*kept_columns, FILE, F.explode(F.array_repeat(F.lit(0), F.col("n")))).drop("col"))
-    missing = changes.filter(F.col(FILE).isNull()).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))))
-    added = warehouse.append(missing.select(*due.columns), name)
-    n_removed = removed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return before, added, n_removed, warehouse.table(name).count()
+    replace_files(warehouse, name, files, left.join(touched, NUMBER).select(*kept_columns, FILE))
+    added = warehouse.append(changes.filter(F.col(CHANGE) == 1).select(*due.columns), name)
+    return before, added, sum(row["n"] for row in surplus), warehouse.table(name).count()
 
 
 def refresh_targets(sources: SourceTables, warehouse: Warehouse, cluster: str) -> DataFrame:

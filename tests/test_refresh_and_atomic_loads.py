@@ -72,6 +72,21 @@ def test_files_without_changes_stay_and_a_broken_refresh_is_completed(spark, war
     assert modified() == before
 
 
+def test_a_value_that_moves_to_a_column_without_one_is_a_change(spark, warehouse):
+    first, second = ("S1", "m", None, "", "ip", "a"), ("S1", None, "m", "", "ip", "a")
+    warehouse.append(spark.createDataFrame([first], SPEC.schema), NAME)
+    assert refresh.refresh_table(warehouse, SPEC, NAME, spark.createDataFrame([second], SPEC.schema)) == (1, 1, 1, 1)
+    assert [tuple(row) for row in warehouse.table(NAME).collect()] == [second]
+
+
+def test_whole_rows_are_exchanged_once_to_compare_them(spark):
+    due = spark.range(9).withColumn("text", F.col("id").cast("string"))
+    stored = due.filter("id <> 3").unionByName(due.filter("id = 4")).withColumn(refresh.NUMBER, F.lit(0))
+    changes = refresh.row_changes(due, stored)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(row["id"], row[refresh.CHANGE]) for row in changes.collect() if row[refresh.CHANGE]} == {(3, 1), (4, -1)}
+
+
 def test_digests_find_the_changed_groups_only(spark):
     left = spark.range(5000).withColumn("v", F.lit("x"))
     changed = left.withColumn("v", F.when(F.col("id") == 7, "y").otherwise(F.col("v")))
