@@ -27,9 +27,18 @@ SESSION_GAP_MS = 30 * 60 * 1000
 CRITICAL = "critical"
 
 
-def distinct_readings(log: DataFrame) -> DataFrame:
-    """One row per distinct reading over all six columns (nulls equal to nulls)."""
-    return log.select(*LOG_COLUMNS).dropDuplicates()
+def distinct_readings(log: DataFrame, slice_ms: int | None = None) -> DataFrame:
+    """One row per distinct reading over all six columns (nulls equal to nulls).
+
+    The rows are dealt out before copies are looked for, since a task that reads the log has
+    far more different rows than it can keep. With ``slice_ms``, each reading also gets the
+    number of its time slice of that length as ``_slice``, and a device's readings of a slice
+    come to one task, so grouping them needs no further exchange.
+    """
+    rows, together = log.select(*LOG_COLUMNS), LOG_COLUMNS
+    if slice_ms:
+        rows, together = rows.withColumn("_slice", F.floor(F.col("timeStamp") / slice_ms)), ("serialNumber", "_slice")
+    return rows.repartition(*together).dropDuplicates()
 
 
 def valid_temp() -> F.Column:
@@ -80,8 +89,7 @@ def activity_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
     slice by a partial aggregation; the ordered work runs over those summaries, whose
     number per device is bounded by its time span, however many readings it sends.
     """
-    rows = distinct_readings(log).select("serialNumber", "timeStamp")
-    slices = rows.groupBy("serialNumber", F.floor(F.col("timeStamp") / gap_ms).alias("_slice")).agg(
+    slices = distinct_readings(log, gap_ms).groupBy("serialNumber", "_slice").agg(
         F.min("timeStamp").alias("_first"), F.max("timeStamp").alias("_last"), F.count(F.lit(1)).alias("_n")
     )
     per_device = Window.partitionBy("serialNumber").orderBy("_slice")

@@ -4,11 +4,14 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
+from stowage import schemas
 from stowage.operators.graph import connected_components
 from stowage.operators.ids import dense_ids
 from stowage.operators.sequence import trailing_count, with_previous
+from stowage.plans import device
 from stowage.plans.retail import association_rules, frequent_itemsets
 
 HOUR = 3_600_000
@@ -147,3 +150,11 @@ def test_dense_ids_number_each_distinct_value_once(spark):
     expected = {v for v in values if v is not None}
     assert {r.x for r in got} == expected
     assert sorted(r.x_id for r in got) == list(range(len(expected)))
+
+
+@pytest.mark.parametrize("grouped", [device.activity_sessions])
+def test_readings_are_dealt_out_once_before_copies_are_looked_for(spark, grouped):
+    log = spark.createDataFrame([("S1", "normal", "on", 20, -70, 1)], schemas.SOURCES["device_status_log"])
+    plan = grouped(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+    assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
