@@ -11,7 +11,7 @@ from stowage import schemas
 from stowage.operators.graph import connected_components
 from stowage.operators.ids import dense_ids
 from stowage.operators.sequence import trailing_count, with_previous
-from stowage.plans import device
+from stowage.plans import device, models
 from stowage.plans.retail import association_rules, frequent_itemsets
 
 HOUR = 3_600_000
@@ -152,7 +152,7 @@ def test_dense_ids_number_each_distinct_value_once(spark):
     assert sorted(r.x_id for r in got) == list(range(len(expected)))
 
 
-@pytest.mark.parametrize("grouped", [device.activity_sessions])
+@pytest.mark.parametrize("grouped", [device.activity_sessions, models.failure_examples])
 def test_readings_are_dealt_out_once_before_copies_are_looked_for(spark, grouped):
     log = spark.createDataFrame([("S1", "normal", "on", 20, -70, 1)], schemas.SOURCES["device_status_log"])
     plan = grouped(log)._jdf.queryExecution().executedPlan().toString()
