@@ -13,6 +13,8 @@ from stowage.sinks.files import complete_replacements, matching_files
 from stowage.sinks.warehouse import Warehouse
 
 FILE_BYTES = 128 << 20
+#: Small partitions share a task up to this part of a file's size, so that many of them are written at once.
+SMALL_SHARE = 32
 
 
 def _partition(columns: list[str]) -> Column:
@@ -49,19 +51,23 @@ def compact(warehouse: Warehouse, name: str, file_bytes: int = FILE_BYTES) -> Da
     wanted = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1))
     crowded = before.filter(F.col("files") > wanted).select(_partition(columns), wanted, "bytes").collect()
     if crowded:
-        # Each task writes one file of a large partition, or small partitions up to a file's size.
+        # Each task writes one file of a large partition, or small partitions up to a part of a file's size.
         tasks, room, parts = 0, 0, []
         for partition, n_files, size in crowded:
             if n_files > 1 or size > room:
                 parts.append((partition, tasks, n_files))
-                tasks, room = tasks + n_files, file_bytes - size
+                tasks, room = tasks + n_files, file_bytes // SMALL_SHARE - size
             else:
                 parts.append((partition, tasks - 1, 1))
                 room -= size
         plan = spark.createDataFrame(parts, "_partition string, _first int, _files int")
-        rows = warehouse.table(name).withColumn("_partition", _partition(columns))
-        task = F.col("_first") + F.pmod(F.xxhash64(*warehouse.table(name).columns), F.col("_files"))
-        chosen = rows.filter(_partition(columns).isin([row[0] for row in parts])).join(plan, "_partition")
+        # Rows find their partition's line by its values; only the lines, not the rows, are put into text.
+        values = [F.col(c).alias(f"_p{k}") for k, c in enumerate(columns)]
+        plan = before.select(_partition(columns).alias("_partition"), *values).join(plan, "_partition")
+        same = [F.col(c).eqNullSafe(F.col(f"_p{k}")) for k, c in enumerate(columns)]
+        rows = warehouse.table(name)
+        task = F.col("_first") + F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+        chosen = rows.filter(_partition(columns).isin([row[0] for row in parts])).join(F.broadcast(plan), same)
         merged = chosen.repartitionById(tasks, task.cast("int")).select(*warehouse.table(name).columns)
         location = f"{warehouse.snapshots(name)}/{uuid.uuid4().hex}"
         # A table of the same kind takes the rows, so the files get the table's options.

@@ -7,7 +7,7 @@ import oracle
 from stowage.plans import loads, privacy
 from stowage.sinks import compaction, files
 from stowage.sinks.atomic import AtomicLoad
-from stowage.sinks.warehouse import Warehouse
+from stowage.sinks.warehouse import TableSpec, Warehouse
 
 COLUMNS = loads.RETAIL_HISTORY_TARGET.schema.fieldNames()
 
@@ -172,3 +172,14 @@ def test_a_lookup_skips_blocks_without_the_account(spark, merged):
     assert 1 <= len(found.collect()) <= 2
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().get("numOutputRows").get().value() <= 30_000
+
+
+def test_small_partitions_are_merged_by_several_tasks(spark):
+    warehouse = Warehouse.fresh(spark, "small_partitions")
+    name = warehouse.create(TableSpec("small", loads.DEVICE_DETAILS_TARGET.schema, ("port",)), "c1")
+    rows = spark.createDataFrame([("S1", "m", "1", "2", "ip", port) for port in ("a", "b", None)], warehouse.table(name).schema)
+    for _ in range(2):
+        warehouse.append(rows, name)
+    assert {tuple(row)[1:] for row in compaction.compact(warehouse, name, 32 << 10).collect()} == {(2, 2, 1)}
+    files = [row[0] for row in warehouse.table(name).select("_metadata.file_name").distinct().collect()]
+    assert len({file.split("-")[1] for file in files}) == 3
