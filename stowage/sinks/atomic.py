@@ -26,6 +26,8 @@ class AtomicLoad(Warehouse):
     ``REFRESH TABLE``, as with any table that others write.
     """
 
+    constant_cols = (LOAD,)
+
     def __init__(self, warehouse: Warehouse, group: str):
         super().__init__(warehouse.spark, warehouse.database, warehouse.location)
         self.load = uuid.uuid4().hex

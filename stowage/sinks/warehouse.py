@@ -54,6 +54,9 @@ class TableSpec:
 class Warehouse:
     """One warehouse database with its tables stored under ``location``."""
 
+    #: Partition columns that have a single value in each append, so they don't tell rows apart.
+    constant_cols: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = check_name(database, "database name")
@@ -120,8 +123,9 @@ class Warehouse:
         """``df`` in the columns, types and distribution in which it is written to table ``name``."""
         info = self._layout(name)
         ordered = align_columns(df, self.table(name).schema)
-        if info["partition_cols"] or info["bucket_col"]:
-            return rebalance_for_write(ordered, info["partition_cols"], info["bucket_col"], info["num_buckets"])
+        partition_cols = [c for c in info["partition_cols"] if c not in self.constant_cols]
+        if partition_cols or info["bucket_col"]:
+            return rebalance_for_write(ordered, partition_cols, info["bucket_col"], info["num_buckets"])
         return ordered
 
     def _layout(self, name: str) -> dict:

@@ -87,6 +87,13 @@ def test_whole_rows_are_exchanged_once_to_compare_them(spark):
     assert {(row["id"], row[refresh.CHANGE]) for row in changes.collect() if row[refresh.CHANGE]} == {(3, 1), (4, -1)}
 
 
+def test_rows_of_an_atomic_load_stay_where_they_are_without_partitions(spark, warehouse):
+    load = AtomicLoad(warehouse, "readings")
+    name = load.create(TableSpec("readings", SPEC.schema), "c1") + "_loads"
+    rows = spark.createDataFrame([event(1, "a")], SPEC.schema).withColumn("_load", F.lit(load.load))
+    assert "Exchange" not in load.arranged(rows, name)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_digests_find_the_changed_groups_only(spark):
     left = spark.range(5000).withColumn("v", F.lit("x"))
     changed = left.withColumn("v", F.when(F.col("id") == 7, "y").otherwise(F.col("v")))
