@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stowage import schemas
 
@@ -23,3 +23,20 @@ def header(tid, account="A1", ship="CA", acct_type="CHECKING", ip="10.0.0.1", lo
 
 def product(pid, category="Home", manufacturer="M", price=1.0, sub="Home Basics"):
     return (pid, category, manufacturer, f"name {pid}", price, sub)
+
+
+def exchanged_rows(df: DataFrame) -> list[int]:
+    """How many rows went through each exchange of a collected ``df``."""
+    found, plans = [], [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                found.append(plan.metrics().get("shuffleRecordsWritten").get().value())
+            plans += [plan.children().apply(k) for k in range(plan.children().size())]
+    return found

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import exchanged_rows
 from stowage.plans import card, device, models, retail
 from stowage.sources.scan import SourceTables
 
@@ -142,3 +143,17 @@ def test_recommendations_agree_with_the_full_ranking(spark):
         scores[u, i] = -np.inf
     best = {(u, int(i)) for u in range(150) for i in np.argsort(-scores[u])[:10]}
     assert len(got) == 1500 and len(best & {(r.user, r.item) for r in got}) > 0.8 * len(best)
+
+
+def test_recommendations_exchange_few_candidates(spark):
+    # Made-up factors: all accounts like the same products best, and those sell best.
+    rng = np.random.default_rng(5)
+    worth = np.linspace(2, 1, 400)
+    items = [(i, [float(w), float(x)]) for i, (w, x) in enumerate(zip(worth, rng.normal(size=400), strict=True))]
+    users = [(u, [1.0, 0.0]) for u in range(1000)]
+    bought = [(u, int(i)) for u in range(1000) for i in rng.choice(400, 5, replace=False, p=worth**8 / sum(worth**8))]
+    factors = (spark.createDataFrame(x, "id int, features array<float>") for x in (users, items))
+    top = models.top_unbought(*factors, spark.createDataFrame(bought, "user int, item int"), 10)
+    assert len(top.collect()) == 10_000
+    # Each account has about a hundred near products.
+    assert max(exchanged_rows(top)) < 40_000
