@@ -25,6 +25,15 @@ def _position() -> tuple[Column, Column]:
     return tuple(F.when(coordinates_ok(), parse_decimal(c)) for c in ("latitude", "longitude"))
 
 
+def in_bands(card: DataFrame, edges: list[float]) -> DataFrame:
+    """``card`` with what its rows are dealt out by: ``_band`` of latitudes between ``edges``, ``_longitude`` and ``_any``."""
+    latitude, longitude = _position()
+    # A column of its own, so that a latitude is read from its text once and not for each edge.
+    read = card.select("*", latitude.alias("_latitude"), longitude.alias("_longitude"), F.xxhash64(*card.columns).alias("_any"))
+    below = F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda e: e < F.col("_latitude"))
+    return read.withColumn("_band", F.when(F.col("_latitude").isNotNull(), F.size(below)))
+
+
 def store_by_place(warehouse: Warehouse, card: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Append ``card`` to the table of transactions by place, in files that each cover a small area.
 
@@ -38,10 +47,9 @@ def store_by_place(warehouse: Warehouse, card: DataFrame, rows_per_file: int = R
     bands = math.ceil(math.sqrt(n_files))
     shares = [k / bands for k in range(1, bands)]
     edges = (card.agg(F.percentile_approx(latitude, shares, 10 * bands + 1000)).first()[0] or []) if shares else []
-    band = F.when(latitude.isNotNull(), F.size(F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda e: e < latitude)))
     stored = warehouse.create(BY_PLACE_TARGET, None)
-    placed = card.select("*", band.alias("_band"), longitude.alias("_longitude"), F.xxhash64(*card.columns).alias("_any"))
-    warehouse.append(placed.repartitionByRange(n_files, "_band", "_longitude", "_any").drop("_band", "_longitude", "_any"), stored)
+    placed = in_bands(card, edges).repartitionByRange(n_files, "_band", "_longitude", "_any")
+    warehouse.append(placed.select(*card.columns), stored)
     listed = warehouse.create(AREAS_TARGET, None)
     found = warehouse.table(stored).select(F.col("_metadata.file_path").alias(FILE), latitude.alias("y"), longitude.alias("x"))
     new = found.join(warehouse.table(listed).select(FILE), FILE, "left_anti").groupBy(FILE)

@@ -1,6 +1,7 @@
 """An area read from files stored by place."""
 
 import random
+import re
 
 from stowage import schemas
 from stowage.plans import places
@@ -42,3 +43,11 @@ def test_files_without_a_listed_area_are_read(spark):
     assert places.read_area(wh, 2, 3, 1, 1).count() == 0
     places.store_by_place(wh, one.limit(0))
     assert wh.table("card_transaction_areas").count() == 2
+
+
+def test_a_latitude_is_read_once_for_all_bands(spark):
+    row = tuple({"latitude": "2.5", "longitude": "1"}.get(c) for c in schemas.CARD_TRANSACTION_HISTORY.fieldNames())
+    placed = places.in_bands(spark.createDataFrame([row], schemas.CARD_TRANSACTION_HISTORY), [1.0, 2.0, 3.0])
+    assert placed.first()["_band"] == 2
+    per_edge = re.findall(r"lambdafunction\((.*?)<(.*?),", placed._jdf.queryExecution().optimizedPlan().toString())
+    assert per_edge and all(re.fullmatch(r" _latitude#\d+\)", latitude) for _, latitude in per_edge)
