warehouse_load_verification: exchange digests instead of whole rows

Symptom: Verifying the loads shuffled 813 MB for 94 MB of input, most of it whole rows sent to be counted.
Evidence: Grouping by every column sent 213 MB of card transactions, 199 MB of status log and 155 MB of retail history between tasks.
Fix: Rows are grouped by two hashes of all their values and of where their nulls stand, 96 bits together, so only these and the counts are exchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1969 -> 1489 s, shuffle 9.09 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 12194 -> 6993 s, shuffle 50.22 -> 29.70 GB, spill 21.02 -> 4.20 GB, read 13.38 -> 13.38 GB, longest task 119 -> 47 s, peak JVM execution memory of a task 1275 -> 1208 MB; with hot keys, at 1 GB of input CPU 2046 -> 1503 s, shuffle 8.87 -> 5.46 GB, spill 0.43 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 60 -> 19 s, peak JVM execution memory of a task 884 -> 805 MB.

@@ -3,6 +3,8 @@ inside whole-stage code generation) and none depends on the session time zone.""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,17 @@ def empty_to_null(c: Column | str) -> Column:
     return F.when(_col(c) != "", _col(c))
 
 
+def row_digests(columns: Sequence[str]) -> list[Column]:
+    """Two hashes of different kinds, 96 bits together, that stand for the values of ``columns``.
+
+    Equal values give equal digests, nulls being equal to nulls. Different values share theirs
+    only by a chance of about one in 10^28.
+    """
+    # Hashes pass over nulls, so where they stand is hashed too.
+    parts = [*columns, *(F.col(c).isNull() for c in columns)]
+    return [F.xxhash64(*parts), F.hash(*parts)]
+
+
 def distinct_estimate(c: Column | str, lg_config_k: int = 12) -> Column:
     """About how many distinct values a group has, nulls left out; exact for few. Sketches pass over empty texts, hence the sign."""
     value = F.concat(F.lit("="), _col(c).cast("string"))

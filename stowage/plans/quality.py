@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stowage.functions.columns import distinct_estimate, empty_to_null
+from stowage.functions.columns import distinct_estimate, empty_to_null, row_digests
 from stowage.plans import loads
 from stowage.sinks.warehouse import TableSpec, Warehouse, align_columns
 from stowage.sources.scan import SourceTables
@@ -62,10 +62,12 @@ def compare_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """``expected_rows, actual_rows, missing_rows, surplus_rows`` of two tables with the same columns.
 
     Whole rows are compared, nulls equal to nulls, in any order. A row expected more often
-    than found is missing that many times, and the other way round surplus.
+    than found is missing that many times, and the other way round surplus. Only a digest of
+    each row is exchanged, not its values.
     """
     both = expected.withColumns({"_e": F.lit(1), "_a": F.lit(0)}).unionByName(actual.withColumns({"_e": F.lit(0), "_a": F.lit(1)}))
-    counts = both.groupBy(*expected.columns).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
+    first, second = row_digests(expected.columns)
+    counts = both.groupBy(first.alias("_first"), second.alias("_second")).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
     zero = F.lit(0).cast("long")
     return counts.agg(
         F.coalesce(F.sum("_e"), zero).alias("expected_rows"),

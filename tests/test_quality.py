@@ -1,5 +1,7 @@
 """Source profiles and load verification on small rows, and the profile against exact counts."""
 
+import re
+
 import duckdb
 
 from stowage.plans.quality import OPERATIONAL_TABLES, column_profile, compare_rows, source_column_profile
@@ -33,3 +35,19 @@ def test_rows_are_compared_whole_and_counted(spark):
     actual = spark.createDataFrame([("x", 1.0), (None, None), (None, None), ("y", 2.5)], schema)
     assert tuple(compare_rows(expected, actual).first()) == (4, 4, 2, 2)
     assert tuple(compare_rows(expected.limit(0), actual.limit(0)).first()) == (0, 0, 0, 0)
+
+
+def test_odd_rows_are_compared_as_their_values(spark):
+    schema = "a string, b string, c double"
+    expected = spark.createDataFrame([(None, "x", 0.0), ("", "xy", float("nan")), ("x", "y", None)], schema)
+    same = spark.createDataFrame([("x", "y", None), (None, "x", -0.0), ("", "xy", float("nan"))], schema)
+    other = spark.createDataFrame([("x", None, 0.0), ("xy", "", float("nan")), ("x", "y", 0.0)], schema)
+    assert tuple(compare_rows(expected, same).first()) == (3, 3, 0, 0)
+    assert tuple(compare_rows(expected, other).first()) == (3, 3, 3, 3)
+
+
+def test_comparing_rows_exchanges_no_texts(spark):
+    rows = spark.createDataFrame([("x", "y")], "long_text string, other string")
+    plan = compare_rows(rows, rows)._jdf.queryExecution().executedPlan()
+    exchanged = re.findall(r"Exchange hashpartitioning\((.*)\)", plan.toString())
+    assert exchanged and not any("long_text" in keys or "other" in keys for keys in exchanged)
