card_transaction_upsert: gather update rows once, compare by digest

Symptom: Merging 36 MB of card transactions into a keyed table, and then again, shuffled 684 MB.
Evidence: Rows already reduced to one per key were gathered by key a second time (118 MB), and finding changed rows exchanged both sides whole (225 MB).
Fix: A merge gathers its update rows by key once. It looks for changes only in buckets the table has, and exchanges two hashes of each row for that, not its values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 732 s, shuffle 6.92 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.85 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3527 -> 3288 s, shuffle 41.78 -> 22.34 GB, spill 0.00 -> 0.00 GB, read 11.74 -> 11.25 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1032 -> 725 s, shuffle 6.87 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.84 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,10 +3,9 @@ inside whole-stage code generation) and none depends on the session time zone.""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 MILLIS_PER_DAY = 86_400_000
 EARTH_RADIUS_KM = 6371.0
@@ -42,14 +41,18 @@ def empty_to_null(c: Column | str) -> Column:
     return F.when(_col(c) != "", _col(c))
 
 
-def row_digests(columns: Sequence[str]) -> list[Column]:
-    """Two hashes of different kinds, 96 bits together, that stand for the values of ``columns``.
+def row_digests(schema: StructType) -> list[Column]:
+    """Two hashes of different kinds, 96 bits together, that stand for the values of a row.
 
     Equal values give equal digests, nulls being equal to nulls. Different values share theirs
     only by a chance of about one in 10^28.
     """
-    # Hashes pass over nulls, so where they stand is hashed too.
-    parts = [*columns, *(F.col(c).isNull() for c in columns)]
+    names = schema.fieldNames()
+    # Hashes pass over nulls, so where they stand is hashed too; within nested values, as text.
+    parts = [*map(F.col, names), *(F.col(name).isNull() for name in names)]
+    nested = [field.name for field in schema if isinstance(field.dataType, ArrayType | StructType)]
+    if nested:
+        parts.append(F.to_json(F.struct(*nested), {"ignoreNullFields": "false"}))
     return [F.xxhash64(*parts), F.hash(*parts)]
 
 

@@ -66,7 +66,7 @@ def compare_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
     each row is exchanged, not its values.
     """
     both = expected.withColumns({"_e": F.lit(1), "_a": F.lit(0)}).unionByName(actual.withColumns({"_e": F.lit(0), "_a": F.lit(1)}))
-    first, second = row_digests(expected.columns)
+    first, second = row_digests(expected.schema)
     counts = both.groupBy(first.alias("_first"), second.alias("_second")).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
     zero = F.lit(0).cast("long")
     return counts.agg(

@@ -4,7 +4,7 @@ Plain ORC/Parquet tables cannot update rows in place, so a merge is copy-on-writ
 level of key buckets. A keyed table is partitioned by ``_key_bucket``, a hash of the key
 modulo a bucket count fixed when the table is created. A merge reads the buckets that the
 update's keys fall in and finds the update rows that would change them (new keys or new
-contents, compared null-safely), then rewrites only the buckets holding such rows. It
+contents, compared null-safely by digests), then rewrites only the buckets holding such rows. It
 writes their merged rows to a folder of its own and points the partitions at it. A rerun
 of the same input changes no row, so it writes nothing. Every key lives in one bucket, so
 a reader sees each key's old or new row, never both. A merge that fails while it writes
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from stowage.functions.columns import row_digests
 from stowage.session import write_and_reread
 from stowage.sinks.warehouse import TableSpec, Warehouse, align_columns, rebalance_for_write
 
@@ -48,13 +49,16 @@ def one_row_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def merged(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merged(target: DataFrame, updates: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
     """Target rows not matched by key, plus one update row per key (rows are never deleted).
 
-    Keys are compared null-safely: a null key is a key like any other.
+    Keys are compared null-safely: a null key is a key like any other. ``unique`` says that
+    ``updates`` has one row per key already, so its rows need not be gathered by key.
     """
     keys = list(keys)
-    chosen = one_row_per_key(updates.select(*target.columns), keys)
+    chosen = updates.select(*target.columns)
+    if not unique:
+        chosen = one_row_per_key(chosen, keys)
     given = chosen.select(*[F.col(k).alias(f"_given_{k}") for k in keys])
     same = [F.col(k).eqNullSafe(F.col(f"_given_{k}")) for k in keys]
     kept = target.join(given, reduce(and_, same), "left_anti")
@@ -65,6 +69,16 @@ def key_bucket(keys: Sequence[str], n: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
 
 
+def changed_buckets(updates: DataFrame, target: DataFrame) -> DataFrame:
+    """The key buckets with a row of ``updates`` that ``target`` doesn't hold; only digests of the rows are exchanged."""
+    def digests(rows: DataFrame) -> DataFrame:
+        first, second = row_digests(rows.schema)
+        return rows.select(KEY_BUCKET, first.alias("_first"), second.alias("_second"))
+
+    held = digests(target.select(*updates.columns))
+    return digests(updates).join(held, held.columns, "left_anti").select(KEY_BUCKET).distinct()
+
+
 def merge_into(warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequence[str]) -> int:
     """Upsert ``updates`` into keyed table ``name`` by ``keys``; return the buckets rewritten."""
     spark = warehouse.spark
@@ -78,20 +92,22 @@ def merge_into(warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequen
         one_row_per_key(align_columns(updates, data), keys).withColumn(KEY_BUCKET, key_bucket(keys, n)), "merge_updates"
     )
     # The bucket ids are at most n small integers.
-    given = [r[0] for r in chosen.select(KEY_BUCKET).distinct().collect()]
-    changed = chosen.subtract(target.filter(F.col(KEY_BUCKET).isin(given)).select(*chosen.columns))
-    touched = sorted(r[0] for r in changed.select(KEY_BUCKET).distinct().collect())
+    given = {r[0] for r in chosen.select(KEY_BUCKET).distinct().collect()}
+    existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+    in_both = F.col(KEY_BUCKET).isin(sorted(given & existing))
+    changed = {r[0] for r in changed_buckets(chosen.filter(in_both), target.filter(in_both)).collect()}
+    touched = sorted(changed | (given - existing))
     if not touched:
         return 0
-    in_touched = F.col(KEY_BUCKET).isin(touched)
-    rewritten = merged(target.filter(in_touched), chosen.filter(in_touched), keys)
+    stored = target.filter(F.col(KEY_BUCKET).isin(sorted(changed)))
+    rewritten = merged(stored, chosen.filter(F.col(KEY_BUCKET).isin(touched)), keys, unique=True)
     # A folder for each attempt: what a failed one left is never in the way.
     location = f"{warehouse.snapshots(name)}/{version:06d}-{uuid.uuid4().hex[:8]}"
     # Each bucket's rows go to one task (hot buckets split), so a bucket is a few files.
     rebalance_for_write(rewritten.select(*target.columns), [KEY_BUCKET], None, 0).write.mode("errorifexists").partitionBy(KEY_BUCKET).format(
         warehouse.format_of(name)
     ).save(location)
-    existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+
     def spec(b: int) -> str:
         return f"PARTITION (`{KEY_BUCKET}` = {b})"
 

@@ -1,12 +1,14 @@
 """Streaming jobs across stops and restarts, and keyed merges, against their batch results."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 import oracle
 from stowage.plans import card, device, loads
+from stowage.sinks import merge
 from stowage.sinks.merge import merged
 from stowage.sinks.warehouse import Warehouse
 from stowage.streaming import card as card_stream
@@ -107,6 +109,31 @@ def test_merge_updates_inserts_and_keeps(spark):
     assert sorted(map(tuple, twice.collect()), key=str) == got
 
 
+def test_merge_notices_values_that_only_move(spark, tmp_dir):
+    warehouse = Warehouse(spark, "merge_moved", f"{tmp_dir}/wh")
+    schema = "k string, a string, b string, n double, list array<string>"
+    rows = [("k1", None, "x", 0.0, ["y"]), (None, "x", "x", None, [None, "y"]), ("", "x", "", 1.0, None)]
+    name = merge.keyed_dimension(warehouse, "dim", spark.createDataFrame([], schema).schema, buckets=4)
+    merge.merge_into(warehouse, name, spark.createDataFrame(rows + rows, schema), ["k"])
+    same = [("k1", None, "x", -0.0, ["y"]), *rows[1:]]
+    assert merge.merge_into(warehouse, name, spark.createDataFrame(same, schema), ["k"]) == 0
+    moved = [("k1", "x", None, 0.0, ["y"]), (None, "x", "x", None, ["y", None]), ("", "", "x", 1.0, None)]
+    merge.merge_into(warehouse, name, spark.createDataFrame(moved, schema), ["k"])
+    assert sorted(map(str, merge.keyed_rows(warehouse, name).collect())) == sorted(map(str, spark.createDataFrame(moved, schema).collect()))
+
+
+def test_merge_exchanges_whole_rows_only_to_gather_them(spark):
+    target = spark.createDataFrame([(1, "k1", "old")], "_key_bucket int, k string, long_text string")
+    updates = spark.createDataFrame([(1, "k1", "new"), (2, "k2", "new")], target.schema)
+    changed = merge.changed_buckets(updates, target)
+    assert sorted(r[0] for r in changed.collect()) == [1, 2]
+    exchanged = re.findall(r"Exchange hashpartitioning\((.*)\)", changed._jdf.queryExecution().executedPlan().toString())
+    assert exchanged and not any("long_text" in keys for keys in exchanged)
+    ready = merged(target, updates, ["k"], unique=True)
+    assert sorted(map(tuple, ready.collect())) == [(1, "k1", "new"), (2, "k2", "new")]
+    assert "Aggregate" not in ready._jdf.queryExecution().executedPlan().toString()
+
+
 def test_card_upsert_is_idempotent(spark, sf):
     out = card.card_transaction_upsert(spark, sf("odd"), runs=2)
     rows = spark.read.parquet(f"{sf('odd')}/card_transaction_history.parquet")
