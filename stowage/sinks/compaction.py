warehouse_file_compaction: merge small files without exchanging rows

Symptom: Merging the files of a retail history shuffled 380 MB, with an input of 16 MB.
Evidence: 120 MB of it were the stored rows, each sent to the task that writes its partition. The other 260 MB are the three loads that fill the table first.
Fix: A partition that ends as one file is read and written by one task, small ones in groups. Only partitions larger than one file still exchange rows, so that their files are of about the same size.
Effect: at 1 GB of input CPU 1564 -> 1443 s, shuffle 3.77 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7269 -> 6877 s, shuffle 22.80 -> 15.45 GB, spill 7.04 -> 0.00 GB, read 2.78 -> 2.79 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1476 -> 570 MB; with hot keys, at 1 GB of input CPU 1324 -> 1410 s, shuffle 3.42 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+from operator import and_, or_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.session import write_and_reread
@@ -15,6 +19,8 @@ from stowage.sinks.warehouse import Warehouse
 FILE_BYTES = 128 << 20
 #: Small partitions share a task up to this part of a file's size, so that many of them are written at once.
 SMALL_SHARE = 32
+#: Groups of partitions that one job rewrites; each is a branch of its plan.
+GROUPS_PER_JOB = 100
 
 
 def _partition(columns: list[str]) -> Column:
@@ -22,6 +28,34 @@ def _partition(columns: list[str]) -> Column:
     return F.to_json(F.struct(*columns))
 
 
+def _holds(columns: list[str], partition: Row) -> Column:
+    """Whether a row lies in the partition with these values; Spark then lists and reads only its files."""
+    return reduce(and_, [F.col(c).isNull() if partition[c] is None else F.col(c) == F.lit(partition[c]) for c in columns])
+
+
+def group_rows(table: DataFrame, columns: list[str], group: list[Row]) -> DataFrame:
+    """The rows of a large partition, or of several small ones, in as many tasks as each gets files (``n_files``).
+
+    What becomes one file is read by one task. Only rows that fill several files are exchanged,
+    so that these are of about the same size.
+    """
+    rows = table.filter(reduce(or_, [_holds(columns, partition) for partition in group]))
+    n_files = group[0]["n_files"]
+    return rows.coalesce(1) if n_files == 1 else rows.repartition(n_files, *rows.columns)
+
+
+@contextmanager
+def _branches_keep_their_tasks(spark: SparkSession) -> Iterator[None]:
+    """Without this, Spark puts the single tasks of a union's branches into one."""
+    setting = "spark.sql.unionOutputPartitioning"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def partition_files(warehouse: Warehouse, name: str) -> DataFrame:
     """Rows, files and bytes of each partition of table ``name``; reads no data columns."""
     columns = warehouse.layout(name)["partition_cols"]
@@ -49,32 +83,29 @@ def compact(warehouse: Warehouse, name: str, file_bytes: int = FILE_BYTES) -> Da
     complete_replacements(warehouse, name)
     before = write_and_reread(partition_files(warehouse, name), "partition_files")
     wanted = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1))
-    crowded = before.filter(F.col("files") > wanted).select(_partition(columns), wanted, "bytes").collect()
+    crowded = before.filter(F.col("files") > wanted).select(*columns, wanted.alias("n_files"), "bytes").collect()
     if crowded:
-        # Each task writes one file of a large partition, or small partitions up to a part of a file's size.
-        tasks, room, parts = 0, 0, []
-        for partition, n_files, size in crowded:
-            if n_files > 1 or size > room:
-                parts.append((partition, tasks, n_files))
-                tasks, room = tasks + n_files, file_bytes // SMALL_SHARE - size
+        # A group is a large partition, or small ones up to a part of a file's size.
+        groups, room = [], 0
+        for partition in crowded:
+            if partition["n_files"] > 1:
+                groups.insert(0, [partition])
+            elif partition["bytes"] > room:
+                groups.append([partition])
+                room = file_bytes // SMALL_SHARE - partition["bytes"]
             else:
-                parts.append((partition, tasks - 1, 1))
-                room -= size
-        plan = spark.createDataFrame(parts, "_partition string, _first int, _files int")
-        # Rows find their partition's line by its values; only the lines, not the rows, are put into text.
-        values = [F.col(c).alias(f"_p{k}") for k, c in enumerate(columns)]
-        plan = before.select(_partition(columns).alias("_partition"), *values).join(plan, "_partition")
-        same = [F.col(c).eqNullSafe(F.col(f"_p{k}")) for k, c in enumerate(columns)]
-        rows = warehouse.table(name)
-        task = F.col("_first") + F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
-        chosen = rows.filter(_partition(columns).isin([row[0] for row in parts])).join(F.broadcast(plan), same)
-        merged = chosen.repartitionById(tasks, task.cast("int")).select(*warehouse.table(name).columns)
+                groups[-1].append(partition)
+                room -= partition["bytes"]
+        table = warehouse.table(name)
         location = f"{warehouse.snapshots(name)}/{uuid.uuid4().hex}"
         # A table of the same kind takes the rows, so the files get the table's options.
         staged = warehouse.qualified(f"{name}_merged")
         spark.sql(f"DROP TABLE IF EXISTS {staged}")
         spark.sql(f"CREATE TABLE {staged} LIKE {warehouse.qualified(name)} LOCATION '{location}'")
-        merged.write.insertInto(staged)
+        with _branches_keep_their_tasks(spark):
+            for start in range(0, len(groups), GROUPS_PER_JOB):
+                merged = [group_rows(table, columns, group) for group in groups[start : start + GROUPS_PER_JOB]]
+                reduce(DataFrame.unionAll, merged).write.insertInto(staged)
         spark.sql(f"DROP TABLE {staged}")
         for folder in matching_files(spark, location + "/*=*" * len(columns)):
             values = [part.split("=", 1) for part in folder.split("/")[-len(columns) :]]

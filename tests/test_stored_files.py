@@ -1,6 +1,7 @@
 """Erasing accounts and merging files: whole results, broken runs, and what is left in the files."""
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 import oracle
@@ -129,6 +130,26 @@ def test_large_partitions_get_several_files(warehouse):
     assert partitions(report)["CREDIT", "CA"] == (12, 2)
 
 
+def test_partitions_are_merged_into_one_file_without_exchanging_rows(warehouse):
+    kind = ["accountType", "shipToState"]
+    group = [Row(accountType=a, shipToState=s, n_files=1) for a, s in (("it's 5% off", "n y"), (None, None))]
+    merged = compaction.group_rows(warehouse.table(NAME), kind, group)
+    assert {tuple(row) for row in merged.groupBy(*kind).count().collect()} == {("it's 5% off", "n y", 6), (None, None, 6)}
+    plan = merged._jdf.queryExecution().executedPlan()
+    assert "Exchange" not in plan.toString()
+    merged.collect()
+    # Only the files of these partitions are read.
+    assert plan.collectLeaves().head().metrics().get("numPartitions").get().value() == 2
+
+
+def test_many_groups_are_merged_by_several_jobs(warehouse, monkeypatch):
+    before = rows(warehouse.table(NAME))
+    monkeypatch.setattr(compaction, "GROUPS_PER_JOB", 2)
+    report = compaction.compact(warehouse, NAME, file_bytes=6000)
+    assert report.filter("files_after >= files_before").count() == 0
+    assert rows(warehouse.table(NAME)) == before
+
+
 def test_a_compaction_that_breaks_off_loses_and_repeats_no_row(warehouse, monkeypatch):
     before, made = rows(warehouse.table(NAME)), []
 
